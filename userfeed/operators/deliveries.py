@@ -212,3 +212,24 @@ def quarantine(enveloped: DataFrame, records: DataFrame) -> DataFrame:
         F.to_json(F.col("element")).alias("raw"),
     )
     return bad.unionByName(rej)
+
+
+def element_accepted(element: Column, required=REQUIRED_PATHS) -> Column:
+    """True for an object element holding every required path."""
+    present = [F.try_variant_get(element, f"$.{p}", "variant").isNotNull() for p in required]
+    cond = is_object(element)
+    for c in present:
+        cond = cond & c
+    return cond
+
+
+def with_record_counts(enveloped: DataFrame) -> DataFrame:
+    """Add ``accepted`` and ``rejected`` element counts per delivery (0 unless ok).
+
+    Counted inside the row over the users array, so no explode or shuffle.
+    """
+    ok = F.col("status") == "ok"
+    acc = F.size(F.filter(F.col("users"), lambda x: element_accepted(x)))
+    return enveloped.withColumn("accepted", F.when(ok, acc).otherwise(0).cast("long")).withColumn(
+        "rejected", F.when(ok, F.col("user_count") - acc).otherwise(0).cast("long")
+    )
