@@ -46,15 +46,26 @@ def stored_password_audit(users: DataFrame, column: str = "users_password") -> D
     )
 
 
-def approx_distinct_users(users: DataFrame, group: str, alias: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users_id per ``group`` (NULL is a group).
+SMALL_GROUP = 100
+
+
+def approx_distinct_users(users: DataFrame, group: str, alias: str, rsd: float = 0.01,
+                          small_group: int = SMALL_GROUP) -> DataFrame:
+    """Distinct users_id per ``group`` (NULL is a group), estimated with HyperLogLog++.
 
     Each task keeps one small sketch per group and only sketches are
-    shuffled, so the cost does not grow with repeated loads of a user.
+    shuffled, so the cost does not grow with repeated loads of a user. A
+    sketch's error is a few tenths of a percent, but for a group of a
+    handful of users one register collision is already several percent, so
+    groups estimated below ``small_group`` are counted exactly; that pass
+    reads only the rows of those small groups.
     """
-    return users.groupBy(F.col(group).alias(alias)).agg(
-        F.approx_count_distinct("users_id", rsd).alias("users")
-    )
+    g = F.col(group)
+    est = users.groupBy(g.alias(alias)).agg(F.approx_count_distinct("users_id", rsd).alias("users"))
+    small = est.where(F.col("users") < small_group).select(F.col(alias).alias("_g"))
+    in_small = users.join(small, g.eqNullSafe(small["_g"]), "left_semi")
+    exact = in_small.groupBy(g.alias(alias)).agg(F.countDistinct("users_id").alias("users"))
+    return est.where(F.col("users") >= small_group).unionByName(exact)
 
 
 def approx_distinct_users_by_city(users: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -43,11 +43,24 @@ def all_delivery_records(payloads: DataFrame) -> DataFrame:
     return D.unnest_records(D.with_envelope(D.distinct_deliveries(payloads)), keep=RECORD_KEYS)
 
 
+def hash_spread(df: DataFrame) -> DataFrame:
+    """Spread rows evenly before bcrypt, whose CPU cost dwarfs the shuffle.
+
+    Uses at least the configured shuffle partitions and twice the cores, so
+    a small load still hashes on every core and a large one keeps the
+    cluster's partitioning.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+            2 * spark.sparkContext.defaultParallelism)
+    return df.repartition(n, "payload_id", "pos")
+
+
 def typed_rows(accepted: DataFrame, start: int, date_col: str = "load_date", cost: int = 10,
                run_date=None) -> DataFrame:
     """users-table rows of accepted records: ids from ``start`` + 1, hashed passwords."""
     typed = project_users(accepted, keys=["payload_id", "pos", date_col])
-    ided = assign_ids(typed, start, date=date_col)
+    ided = hash_spread(assign_ids(typed, start, date=date_col))
     date = F.lit(as_date(run_date)) if run_date is not None else F.col(date_col)
     return ided.withColumn("date_insertion", date).withColumn(
         "users_password", bcrypt_hash(F.col("users_password"), cost)
@@ -66,7 +79,7 @@ def stamp_load_date(accepted: DataFrame) -> DataFrame:
 
 def hashed_passwords(accepted: DataFrame, cost: int = 10) -> DataFrame:
     """(payload_id, pos, users_password) with a fresh bcrypt hash per record."""
-    clear = project_users(accepted, fields=[("password", "text")])
+    clear = hash_spread(project_users(accepted, fields=[("password", "text")]))
     return clear.select("payload_id", "pos", bcrypt_hash(F.col("users_password"), cost).alias("users_password"))
 
 
@@ -86,6 +99,7 @@ def load_date_rows(spark: SparkSession, wh: Warehouse, payloads: DataFrame, hist
     run_date = as_date(run_date)
     table = users_table(spark, wh, history)
     start = max_id(table.where(F.col("date_insertion") != F.lit(run_date)))
+    # One date of deliveries is parsed by the quarantine and by the load.
     env = D.with_envelope(D.current_deliveries(payloads.where(F.col("load_date") == F.lit(run_date))))
     records = D.unnest_records(env, keep=RECORD_KEYS)
     write_quarantine(wh, records, env)

@@ -17,3 +17,25 @@ def summary_file_lines(spark: SparkSession, root: str) -> DataFrame:
 def archive_sections(spark: SparkSession, root: str) -> DataFrame:
     """The summary table's lines classified into sections."""
     return archived_summary_sections(read_table(spark, root, "summary_archive"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+SUMMARY_FILE_LINES_SQL = """WITH parts AS (
+  SELECT file_name, string_split_regex(content, '\\r\\n|\\r|\\n') AS lines FROM summary_files)
+SELECT file_name, CAST(i AS INTEGER) AS line_no, lines[i] AS line
+FROM parts, range(1, len(lines) + 1) r(i)
+WHERE NOT (i = len(lines) AND lines[i] = '')"""
+
+ARCHIVE_SECTIONS_SQL = """WITH k AS (
+  SELECT id, date_insert, registers,
+    CASE WHEN registers IS NULL THEN 'missing'
+         WHEN registers IN ('registers', 'users_gender,Total', 'AgeRange,users_gender,Total',
+                            'city,male,female,other', 'SO,Total') THEN 'header'
+         WHEN registers = '' THEN 'blank' ELSE 'row' END AS kind
+  FROM summary_archive)
+SELECT id, date_insert,
+  last_value(CASE WHEN kind = 'header' THEN registers END IGNORE NULLS)
+    OVER (PARTITION BY date_insert ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS section,
+  kind
+FROM k"""

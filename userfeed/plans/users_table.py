@@ -102,3 +102,93 @@ def distinct_users_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_users_per_day(spark: SparkSession, root: str) -> DataFrame:
     return audits.approx_distinct_users_per_day(users(spark, root))
+
+
+# Reference SQL (DuckDB) over the stored tables, stating what the jobs above
+# return; the test suite compares each job with its statement.
+
+AGE_BAND_SQL_CASE = """CASE
+  WHEN users_age BETWEEN 0 AND 10 THEN '00-10' WHEN users_age BETWEEN 11 AND 20 THEN '11-20'
+  WHEN users_age BETWEEN 21 AND 30 THEN '21-30' WHEN users_age BETWEEN 31 AND 40 THEN '31-40'
+  WHEN users_age BETWEEN 41 AND 50 THEN '41-50' WHEN users_age BETWEEN 51 AND 60 THEN '51-60'
+  WHEN users_age BETWEEN 61 AND 70 THEN '61-70' WHEN users_age BETWEEN 71 AND 80 THEN '71-80'
+  WHEN users_age BETWEEN 81 AND 90 THEN '81-90' ELSE '91+' END"""
+
+OS_SQL_CASE = """CASE
+  WHEN contains(translate(users_userAgent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), 'windows nt') THEN 'Windows NT'
+  WHEN contains(translate(users_userAgent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), 'windows') THEN 'Windows'
+  WHEN contains(translate(users_userAgent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), 'macintosh') THEN 'Macintosh'
+  WHEN contains(translate(users_userAgent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), 'linux') THEN 'Linux'
+  WHEN contains(translate(users_userAgent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), 'android') THEN 'Android'
+  WHEN contains(translate(users_userAgent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), 'iphone') THEN 'iPhone'
+  WHEN contains(translate(users_userAgent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), 'ipad') THEN 'iPad'
+  ELSE 'Other' END"""
+
+SCAN_USERS_SQL = "SELECT * FROM user_history"
+
+USERS_IN_DOMAIN_SQL = (
+    "SELECT id, users_gender FROM user_history WHERE users_gender IN ('male', 'female', 'other')"
+)
+
+AGE_BANDS_SQL = f"SELECT id, users_age, {AGE_BAND_SQL_CASE} AS AgeRange FROM user_history"
+
+OPERATING_SYSTEMS_SQL = f"SELECT id, {OS_SQL_CASE} AS SO FROM user_history"
+
+_CITY_COUNTS = """SELECT users_address_city AS city,
+  count(*) FILTER (WHERE users_gender = 'male') AS male,
+  count(*) FILTER (WHERE users_gender = 'female') AS female,
+  count(*) FILTER (WHERE users_gender = 'other') AS other
+FROM user_history GROUP BY users_address_city"""
+
+CITY_GENDER_ZERO_FILLED_SQL = f"""WITH c AS ({_CITY_COUNTS})
+SELECT city, 'male' AS users_gender, male AS Total FROM c
+UNION ALL SELECT city, 'female', female FROM c
+UNION ALL SELECT city, 'other', other FROM c"""
+
+MISSING_CITY_GENDERS_SQL = f"""SELECT city, users_gender FROM ({CITY_GENDER_ZERO_FILLED_SQL}) WHERE Total = 0"""
+
+TOTAL_REPORT_SQL = "SELECT count(*) AS registers FROM user_history"
+
+GENDER_REPORT_SQL = """SELECT d.g AS users_gender, count(u.users_gender) AS Total
+FROM (VALUES ('male'), ('female'), ('other')) d(g)
+LEFT JOIN user_history u ON u.users_gender = d.g GROUP BY d.g"""
+
+AGE_GENDER_REPORT_SQL = f"""SELECT {AGE_BAND_SQL_CASE} AS AgeRange, users_gender, count(*) AS Total
+FROM user_history GROUP BY ALL"""
+
+CITY_GENDER_REPORT_SQL = _CITY_COUNTS
+
+OS_REPORT_SQL = f"SELECT {OS_SQL_CASE} AS SO, count(*) AS Total FROM user_history GROUP BY ALL"
+
+ORDERED_CITY_REPORT_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY city NULLS FIRST) AS INTEGER) AS position,
+  city, male, female, other FROM ({_CITY_COUNTS})"""
+
+COUNT_CUBE_SQL = f"""SELECT {AGE_BAND_SQL_CASE} AS AgeRange, users_gender, users_address_city AS city,
+  {OS_SQL_CASE} AS SO, count(*) AS Total FROM user_history GROUP BY ALL"""
+
+LOADS_PER_DAY_SQL = """SELECT date_insertion, count(*) AS rows, count(DISTINCT users_id) AS users,
+  count(*) - count(DISTINCT users_id) AS repeats FROM user_history GROUP BY date_insertion"""
+
+RERUN_DUPLICATES_SQL = """SELECT users_id, date_insertion, count(*) AS copies, min(id) AS first_id,
+  max(id) AS last_id FROM user_history GROUP BY users_id, date_insertion HAVING count(*) > 1"""
+
+PASSWORD_AUDIT_SQL = """SELECT id, users_id,
+  CASE WHEN users_password IS NULL THEN 'missing' ELSE 'not_hashed' END AS problem
+FROM user_history
+WHERE users_password IS NULL
+   OR NOT regexp_full_match(users_password, '\\$2[aby]\\$[0-9]{2}\\$[./A-Za-z0-9]{53}')"""
+
+CONSISTENCY_CHECK_SQL = f"""WITH t AS (SELECT count(*) AS n FROM user_history),
+g AS ({GENDER_REPORT_SQL}),
+c AS ({_CITY_COUNTS}),
+sides AS (
+  SELECT 'age_total' AS name, (SELECT coalesce(sum(Total), 0) FROM ({AGE_GENDER_REPORT_SQL})) AS l,
+    (SELECT n FROM t) AS r
+  UNION ALL SELECT 'os_total', (SELECT coalesce(sum(Total), 0) FROM ({OS_REPORT_SQL})), (SELECT n FROM t)
+  UNION ALL SELECT 'city_male', (SELECT coalesce(sum(male), 0) FROM c), (SELECT Total FROM g WHERE users_gender = 'male')
+  UNION ALL SELECT 'city_female', (SELECT coalesce(sum(female), 0) FROM c), (SELECT Total FROM g WHERE users_gender = 'female')
+  UNION ALL SELECT 'city_other', (SELECT coalesce(sum(other), 0) FROM c), (SELECT Total FROM g WHERE users_gender = 'other')
+  UNION ALL SELECT 'gender_within_total', (SELECT coalesce(sum(Total), 0) FROM g), (SELECT n FROM t))
+SELECT name AS "check", CAST(l AS BIGINT) AS "left", CAST(r AS BIGINT) AS "right",
+  CASE WHEN name = 'gender_within_total' THEN l <= r ELSE l = r END AS holds
+FROM sides"""
