@@ -15,14 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userfeed.functions.json_values import as_text, is_object, json_kind
+from userfeed.operators.rows import compute_once
 from userfeed.schema import REQUIRED_PATHS
 
 ENVELOPE_KEY = "users"
 
 
+def delivery_partitions(df: DataFrame) -> int:
+    """Partitions for delivery-level work: the configured shuffle width, at least one per core.
+
+    Parsing and flattening are CPU-bound, so the delivery shuffle keeps an
+    explicit width instead of letting adaptive execution merge it by bytes.
+    """
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def distinct_deliveries(payloads: DataFrame) -> DataFrame:
-    """One row per ``payload_id`` (repeated rows are exact copies)."""
-    return payloads.dropDuplicates(["payload_id"])
+    """One row per ``payload_id`` (repeated rows are exact copies), hash-partitioned by it."""
+    n = delivery_partitions(payloads)
+    return payloads.repartition(n, "payload_id").dropDuplicates(["payload_id"])
 
 
 def current_choice(payloads: DataFrame) -> DataFrame:
@@ -60,19 +72,9 @@ def parse_document(body: Column) -> Column:
     return F.when(single, F.try_variant_get(wrapped, "$.k", "variant"))
 
 
-def _once(df: DataFrame, *fields: Column) -> DataFrame:
-    """Add ``fields`` computed once per row.
-
-    The columns come out of a one-row generator, so the optimizer cannot
-    inline their expressions into pushed-down filters or later projections,
-    and an expensive expression such as a JSON parse runs exactly once.
-    """
-    return df.select("*", F.inline(F.array(F.struct(*fields))))
-
-
 def with_document(deliveries: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc``, the parsed body (NULL when it is not one valid JSON document)."""
-    return _once(deliveries, parse_document(F.col(body)).alias("doc"))
+    return compute_once(deliveries, parse_document(F.col(body)).alias("doc"))
 
 
 def _status(doc: Column, member: Column, arr: Column) -> Column:
@@ -104,7 +106,7 @@ def envelope_info(doc: Column, key: str = ENVELOPE_KEY) -> Column:
 def with_envelope(deliveries: DataFrame, body: str = "body", key: str = ENVELOPE_KEY) -> DataFrame:
     """Add ``doc``, ``status``, ``user_count`` and ``users`` (array of variants, NULL unless ok)."""
     parsed = with_document(deliveries, body)
-    members = _once(
+    members = compute_once(
         parsed,
         F.try_variant_get(F.col("doc"), f"$.{key}", "variant").isNull().alias("_no_member"),
         F.try_variant_get(F.col("doc"), f"$.{key}", "array<variant>").alias("_arr"),
