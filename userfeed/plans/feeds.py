@@ -33,7 +33,7 @@ def download_snapshots(spark: SparkSession, wh: Warehouse, feeds: DataFrame, run
     run_date = as_date(run_date)
     enabled = feeds.where(F.col("enabled")).select("source_id", "url")
     got = fetch_payloads(enabled, timeout=timeout, retries=retries).persist()
-    start = max_id(spark.read.parquet(wh.snapshots), "payload_id") if path_exists(spark, wh.snapshots) else 0
+    start = max_id(wh.read(spark, "snapshots"), "payload_id") if path_exists(spark, wh.snapshots) else 0
     # One row per enabled feed (a registry-sized table), numbered in source order.
     numbered = got.withColumn(
         "payload_id", (F.lit(start) + F.row_number().over(Window.orderBy("source_id"))).cast("long")

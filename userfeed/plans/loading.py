@@ -86,7 +86,7 @@ def hashed_passwords(accepted: DataFrame, cost: int = 10) -> DataFrame:
 def users_table(spark: SparkSession, wh: Warehouse, history: DataFrame) -> DataFrame:
     """The warehouse users table, seeded from ``history`` on first use."""
     seed_table(history.select(*USERS_COLUMNS), wh.users, "date_insertion")
-    return spark.read.parquet(wh.users).select(*USERS_COLUMNS)
+    return wh.read(spark, "users").select(*USERS_COLUMNS)
 
 
 def load_date_rows(spark: SparkSession, wh: Warehouse, payloads: DataFrame, history: DataFrame,
@@ -105,7 +105,7 @@ def load_date_rows(spark: SparkSession, wh: Warehouse, payloads: DataFrame, hist
     write_quarantine(wh, records, env)
     rows = typed_rows(D.accepted_records(records), start, run_date=run_date, cost=cost)
     replace_partitions(rows, wh.users, "date_insertion")
-    return spark.read.parquet(wh.users).where(F.col("date_insertion") == F.lit(run_date)).select(*USERS_COLUMNS)
+    return wh.read(spark, "users").where(F.col("date_insertion") == F.lit(run_date)).select(*USERS_COLUMNS)
 
 
 def write_quarantine(wh: Warehouse, records: DataFrame, enveloped: DataFrame, run_date=None) -> None:
@@ -129,7 +129,7 @@ def append_records(spark: SparkSession, wh: Warehouse, payloads: DataFrame, hist
     start = max_id(table)
     rows = typed_rows(D.accepted_records(current_records(payloads)), start, cost=cost)
     rows.write.mode("append").partitionBy("date_insertion").parquet(wh.users)
-    return spark.read.parquet(wh.users).select(*USERS_COLUMNS)
+    return wh.read(spark, "users").select(*USERS_COLUMNS)
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:

@@ -96,3 +96,14 @@ class Warehouse:
     @property
     def checkpoints(self) -> str:
         return self.path("_checkpoints")
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """Table ``name`` with its fixed schema, so an empty table reads as zero rows."""
+        from userfeed.schema import SUMMARY_SCHEMA, USERS_SCHEMA
+
+        schemas = {
+            "users": USERS_SCHEMA,
+            "summary": SUMMARY_SCHEMA,
+            "snapshots": "source_id long, payload_id long, fetched_at timestamp_ntz, body string, load_date date",
+        }
+        return spark.read.schema(schemas[name]).parquet(self.path(name))
