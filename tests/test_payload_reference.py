@@ -1,0 +1,82 @@
+"""Delivery jobs over the stored payloads checked against plain-Python reference rules."""
+
+import pyarrow.parquet as pq
+import pytest
+
+import reference_json as ref
+from userfeed.plans import deliveries as P
+
+
+def deliveries(root):
+    t = pq.read_table(f"{root}/payloads.parquet", columns=["payload_id", "body"]).to_pylist()
+    return {r["payload_id"]: r["body"] for r in t}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def stored(request, data_dir):
+    root = f"{data_dir}/{request.param}"
+    bodies = deliveries(root)
+    parsed = {pid: ref.status(b) for pid, b in bodies.items()}
+    return root, bodies, parsed
+
+
+def elements(parsed):
+    for pid, (st, _, doc) in parsed.items():
+        if st == "ok":
+            for pos, el in enumerate(doc["users"]):
+                yield pid, pos, el
+
+
+def test_read_and_validate_envelope(spark, stored):
+    root, bodies, parsed = stored
+    types = {r.payload_id: (r.is_json, r.top_type) for r in P.envelope_types(spark, root).collect()}
+    status = {r.payload_id: (r.status, r.user_count) for r in P.envelope_status(spark, root).collect()}
+    for pid, (st, n, doc) in parsed.items():
+        assert status[pid] == (st, n), bodies[pid][:200] if bodies[pid] else None
+        want = (False, None) if st == "malformed" else (True, ref.kind(doc))
+        assert types[pid] == want
+
+
+def test_unnest_and_reject(spark, stored):
+    root, _, parsed = stored
+    got = {(r.payload_id, r.pos): (r.element_type, r.id_text) for r in P.record_ids(spark, root).collect()}
+    want = {}
+    rejected = {}
+    for pid, pos, el in elements(parsed):
+        is_obj = isinstance(el, dict)
+        idv = ref.as_text(el["id"]) if is_obj and "id" in el else None
+        want[(pid, pos)] = (ref.kind(el), idv)
+        if not is_obj:
+            rejected[(pid, pos)] = ("not_object", [])
+        elif ref.missing_paths(el):
+            rejected[(pid, pos)] = ("incomplete", ref.missing_paths(el))
+    assert got == want
+    rej = {(r.payload_id, r.pos): (r.reason, r.missing) for r in P.rejects(spark, root).collect()}
+    assert rej == rejected
+
+
+def test_flatten_and_path_stats(spark, stored):
+    root, _, parsed = stored
+    want = {}
+    stats = {}
+    for pid, pos, el in elements(parsed):
+        if isinstance(el, dict):
+            for path, (_, text, is_null) in ref.leaves(el).items():
+                want[(pid, pos, path)] = text
+                rec, nul = stats.get(path, (0, 0))
+                stats[path] = (rec + 1, nul + int(is_null))
+    got = {(r.payload_id, r.pos, r.path): r.value for r in P.flattened(spark, root).collect()}
+    assert got == want
+    got_stats = {r.path: (r.records, r.nulls) for r in P.path_stats(spark, root).collect()}
+    assert got_stats == stats
+
+
+def test_coerced_text_values(spark, stored):
+    root, _, parsed = stored
+    want = {}
+    for pid, pos, el in elements(parsed):
+        if isinstance(el, dict):
+            for path, v in ref.known_values(el):
+                want[(pid, pos, path)] = ref.as_text(v)
+    got = {(r.payload_id, r.pos, r.path): r.as_text for r in P.coerced_values(spark, root).collect()}
+    assert got == want
