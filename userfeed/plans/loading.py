@@ -18,7 +18,7 @@ from userfeed.operators import deliveries as D
 from userfeed.operators.keys import assign_ids, max_id
 from userfeed.operators.records import project_users
 from userfeed.schema import USERS_COLUMNS
-from userfeed.sinks.storage import Warehouse, replace_partitions, seed_table
+from userfeed.sinks.storage import Warehouse, append_partitions, replace_partitions, seed_table
 from userfeed.sources.tables import read_table
 
 DEFAULT_RUN_DATE = dt.date(2026, 3, 2)
@@ -128,7 +128,7 @@ def append_records(spark: SparkSession, wh: Warehouse, payloads: DataFrame, hist
     table = users_table(spark, wh, history)
     start = max_id(table)
     rows = typed_rows(D.accepted_records(current_records(payloads)), start, cost=cost)
-    rows.write.mode("append").partitionBy("date_insertion").parquet(wh.users)
+    append_partitions(rows, wh.users, "date_insertion")
     return wh.read(spark, "users").select(*USERS_COLUMNS)
 
 

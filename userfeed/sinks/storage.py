@@ -15,10 +15,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def balanced(df: DataFrame, partition: str) -> DataFrame:
+    """Group rows by ``partition`` for writing, a few files per value.
+
+    The rebalance hint lets adaptive execution size the write tasks: small
+    values share a task and a hot value is split over several, so a partition
+    holding a third of the rows is not written by one task.
+    """
+    return df.hint("rebalance", partition)
+
+
 def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds."""
     (
-        df.write.mode("overwrite")
+        balanced(df, partition).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
@@ -27,14 +37,14 @@ def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
 
 def append_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Append ``df`` to the table at ``path``, partitioned by ``partition``."""
-    df.write.mode("append").partitionBy(partition).parquet(path)
+    balanced(df, partition).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def seed_table(df: DataFrame, path: str, partition: str) -> bool:
     """Create the table at ``path`` from ``df`` unless it exists; True when it was created."""
     if path_exists(df.sparkSession, path):
         return False
-    df.write.mode("errorifexists").partitionBy(partition).parquet(path)
+    balanced(df, partition).write.mode("errorifexists").partitionBy(partition).parquet(path)
     return True
 
 
