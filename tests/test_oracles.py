@@ -24,6 +24,8 @@ CASES = [
     (U.rerun_duplicates, U.RERUN_DUPLICATES_SQL),
     (U.password_audit, U.PASSWORD_AUDIT_SQL),
     (U.consistency_check, U.CONSISTENCY_CHECK_SQL),
+    (U.gender_values, U.GENDER_VALUES_SQL),
+    (U.city_variants, U.CITY_VARIANTS_SQL),
     (S.summary_file_lines, S.SUMMARY_FILE_LINES_SQL),
     (S.archive_sections, S.ARCHIVE_SECTIONS_SQL),
 ]

@@ -80,3 +80,22 @@ def test_coerced_text_values(spark, stored):
                 want[(pid, pos, path)] = ref.as_text(v)
     got = {(r.payload_id, r.pos, r.path): r.as_text for r in P.coerced_values(spark, root).collect()}
     assert got == want
+
+
+def test_quarantine_reason_counts(spark, stored):
+    root, _, parsed = stored
+    dates = {r["payload_id"]: r["load_date"] for r in
+             pq.read_table(f"{root}/payloads.parquet", columns=["payload_id", "load_date"]).to_pylist()}
+    want = {}
+    for pid, (st, _, doc) in parsed.items():
+        if st != "ok":
+            k = (dates[pid], st)
+            want[k] = (want.get(k, (0, 0))[0] + 1, want.get(k, (0, 0))[1])
+    for pid, pos, el in elements(parsed):
+        reason = "not_object" if not isinstance(el, dict) else ("incomplete" if ref.missing_paths(el) else None)
+        if reason:
+            k = (dates[pid], reason)
+            d, r = want.get(k, (0, 0))
+            want[k] = (d, r + 1)
+    got = {(r.load_date, r.reason): (r.deliveries, r.records) for r in P.quarantine_reasons(spark, root).collect()}
+    assert got == want

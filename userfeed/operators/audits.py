@@ -76,3 +76,36 @@ def approx_distinct_users_by_city(users: DataFrame, rsd: float = 0.01) -> DataFr
 def approx_distinct_users_per_day(users: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct users per load date."""
     return approx_distinct_users(users, "date_insertion", "date_insertion", rsd)
+
+
+def gender_value_audit(users: DataFrame, domain=("male", "female", "other")) -> DataFrame:
+    """Rows per stored gender value and whether the gender report counts it.
+
+    Explains a gender report summing to less than the total: ``Male``,
+    padded values, the text ``null`` and NULL are kept as stored but fall
+    outside the domain.
+    """
+    g = F.col("users_gender")
+    return users.groupBy(g.alias("users_gender")).agg(F.count(F.lit(1)).alias("rows")).withColumn(
+        "in_domain", F.coalesce(F.col("users_gender").isin(list(domain)), F.lit(False))
+    )
+
+
+def city_spelling_variants(users: DataFrame) -> DataFrame:
+    """Home-city spellings that differ only in ASCII case or surrounding spaces.
+
+    The city report groups names exactly, so these spellings are separate
+    rows there; this lists each folded name with its spellings and rows.
+    """
+    from userfeed.functions.labels import ascii_lower
+
+    city = F.col("users_address_city")
+    per_spelling = users.where(city.isNotNull()).groupBy(city.alias("spelling")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    folded = per_spelling.withColumn("folded", ascii_lower(F.trim(F.col("spelling"))))
+    return (
+        folded.groupBy("folded")
+        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("rows").alias("rows"),
+             F.array_sort(F.collect_list("spelling")).alias("variants"))
+        .where(F.col("spellings") > 1)
+    )

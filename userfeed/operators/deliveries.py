@@ -128,9 +128,18 @@ def read_envelope(deliveries: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
-def validate_envelope(deliveries: DataFrame, body: str = "body") -> DataFrame:
-    """(payload_id, status, user_count) of every delivery."""
-    return with_envelope(deliveries, body).select("payload_id", "status", "user_count")
+def validate_envelope(deliveries: DataFrame, body: str = "body", strict: bool = False) -> DataFrame:
+    """(payload_id, status, user_count) of every delivery.
+
+    With ``strict`` a delivery that is not ok raises instead (one aggregate
+    action before the result is returned).
+    """
+    out = with_envelope(deliveries, body).select("payload_id", "status", "user_count")
+    if strict:
+        bad = out.where(F.col("status") != "ok").select("payload_id", "status").limit(5).collect()
+        if bad:
+            raise ValueError(f"deliveries without a valid users array: {[tuple(r) for r in bad]}")
+    return out
 
 
 def missing_paths(element: Column, required=REQUIRED_PATHS) -> Column:

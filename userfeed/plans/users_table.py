@@ -192,3 +192,25 @@ sides AS (
 SELECT name AS "check", CAST(l AS BIGINT) AS "left", CAST(r AS BIGINT) AS "right",
   CASE WHEN name = 'gender_within_total' THEN l <= r ELSE l = r END AS holds
 FROM sides"""
+
+
+def gender_values(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per stored gender value, and whether the gender report counts them."""
+    return audits.gender_value_audit(users(spark, root))
+
+
+def city_variants(spark: SparkSession, root: str) -> DataFrame:
+    """City spellings that the city report keeps apart though they differ only in case or spaces."""
+    return audits.city_spelling_variants(users(spark, root))
+
+
+GENDER_VALUES_SQL = """SELECT users_gender, count(*) AS rows,
+  coalesce(users_gender IN ('male', 'female', 'other'), false) AS in_domain
+FROM user_history GROUP BY users_gender"""
+
+CITY_VARIANTS_SQL = """WITH s AS (
+  SELECT users_address_city AS spelling, count(*) AS rows FROM user_history
+  WHERE users_address_city IS NOT NULL GROUP BY 1)
+SELECT translate(trim(spelling, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded,
+  count(*) AS spellings, sum(rows)::BIGINT AS rows, list_sort(list(spelling)) AS variants
+FROM s GROUP BY 1 HAVING count(*) > 1"""
