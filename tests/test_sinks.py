@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from userfeed.operators import deliveries as D
 from userfeed.operators.flatten import with_leaves
-from userfeed.plans.daily import export_records, land_snapshots
+from userfeed.plans.daily import export_flat_csv, land_snapshot
 from userfeed.sinks import csv_export
 from userfeed.sinks.storage import Warehouse
 from userfeed.sinks.summary_files import read_summary, write_summary
@@ -28,7 +28,7 @@ def test_csv_round_trip(spark, scratch):
     bodies = [json.dumps({"users": recs[:5]}), json.dumps({"users": recs[5:] + [{"only": "here"}]})]
     p = _payloads(spark, bodies).withColumn("source_id", F.col("payload_id"))
     wh = Warehouse(scratch)
-    cells, width = export_records(spark, wh, D.current_deliveries(p))
+    cells, width = export_flat_csv(spark, wh, D.current_deliveries(p))
     back = csv_export.read_csv_cells(spark, wh.exports, width)
     want = sorted(tuple(r) for r in cells.collect())
     got = sorted(tuple(r) for r in back.collect())
@@ -39,7 +39,7 @@ def test_csv_round_trip(spark, scratch):
     assert day2[(0, "v")] == "null" and day2[(4, "v")] == "\\"
     assert {r[3] for r in got} >= {"Case", "case"}
     # A rerun of the same dates replaces the files instead of adding to them.
-    export_records(spark, wh, D.current_deliveries(p))
+    export_flat_csv(spark, wh, D.current_deliveries(p))
     assert csv_export.read_csv_cells(spark, wh.exports, width).count() == len(got)
 
 
@@ -52,9 +52,9 @@ def test_snapshot_keeps_latest_fetch_and_replaces(spark, scratch):
     p = spark.createDataFrame(rows, "payload_id long, source_id long, load_date date, "
                                     "fetched_at timestamp_ntz, http_status int, content_type string, body string")
     wh = Warehouse(scratch)
-    got = {(r.source_id, r.load_date.day): (r.payload_id, r.body) for r in land_snapshots(spark, wh, p).collect()}
+    got = {(r.source_id, r.load_date.day): (r.payload_id, r.body) for r in land_snapshot(spark, wh, p).collect()}
     assert got == {(7, 1): (3, "tie-larger-id"), (8, 2): (4, "late")}
-    again = land_snapshots(spark, wh, p.where("payload_id = 1"), dt.date(2026, 1, 1)).collect()
+    again = land_snapshot(spark, wh, p.where("payload_id = 1"), dt.date(2026, 1, 1)).collect()
     assert [(r.payload_id, r.body) for r in again] == [(1, "first")]
     assert spark.read.parquet(wh.snapshots).count() == 2
 

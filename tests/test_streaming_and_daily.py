@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from userfeed.operators import deliveries as D
-from userfeed.plans.daily import land_snapshots, run_daily
+from userfeed.plans.daily import land_snapshot, run_daily
 from userfeed.schema import PAYLOADS_SCHEMA, USERS_SCHEMA
 from userfeed.sinks.storage import Warehouse
 from userfeed.streaming import deliveries as S
@@ -59,7 +59,7 @@ def test_streams_equal_batch_definitions_across_restart(spark, scratch):
     batch = spark.createDataFrame(ROWS, PAYLOADS_SCHEMA)
     want_status = sorted(tuple(r) for r in D.validate_envelope(D.distinct_deliveries(batch)).collect())
     assert sorted(tuple(r) for r in status.collect()) == want_status
-    want_snaps = sorted(tuple(r) for r in land_snapshots(spark, Warehouse(f"{scratch}/b"), batch).collect())
+    want_snaps = sorted(tuple(r) for r in land_snapshot(spark, Warehouse(f"{scratch}/b"), batch).collect())
     assert sorted(tuple(r) for r in snaps.collect()) == want_snaps
     assert {r.load_date.day: (r.deliveries, r.records) for r in counts.collect()} == {1: (4, 6), 2: (2, 1)}
 

@@ -195,6 +195,20 @@ def rejected_records(records: DataFrame) -> DataFrame:
     )
 
 
+def reject_incomplete(records: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split unnested records into (accepted, rejected).
+
+    ``rejected`` is (payload_id, pos, reason, missing). With ``strict`` any
+    rejected record raises instead, naming its missing paths.
+    """
+    rejected = rejected_records(records)
+    if strict:
+        bad = rejected.limit(5).collect()
+        if bad:
+            raise ValueError(f"incomplete records: {[tuple(r) for r in bad]}")
+    return accepted_records(records), rejected
+
+
 def accepted_records(records: DataFrame) -> DataFrame:
     """Records with every required path."""
     return records.where(F.col("accepted"))

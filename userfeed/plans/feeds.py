@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from userfeed.operators import deliveries as D
 from userfeed.operators.keys import max_id
-from userfeed.plans.daily import land_snapshots
+from userfeed.plans.daily import land_snapshot
 from userfeed.plans.loading import DEFAULT_RUN_DATE, as_date
 from userfeed.sinks.storage import Warehouse, path_exists
 from userfeed.sources.fetch import fetch_payloads
@@ -38,7 +38,7 @@ def download_snapshots(spark: SparkSession, wh: Warehouse, feeds: DataFrame, run
     numbered = got.withColumn(
         "payload_id", (F.lit(start) + F.row_number().over(Window.orderBy("source_id"))).cast("long")
     ).withColumn("load_date", F.lit(run_date))
-    landed = land_snapshots(spark, wh, numbered, run_date)
+    landed = land_snapshot(spark, wh, numbered, run_date)
     got.unpersist()
     return landed.join(numbered.select("payload_id", "http_status", "error", "attempts"), "payload_id")
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userfeed.functions.passwords import bcrypt_hash
+from userfeed.functions.passwords import hash_passwords
 from userfeed.operators import deliveries as D
 from userfeed.operators.keys import assign_ids, max_id
 from userfeed.operators.records import project_users
@@ -43,28 +44,14 @@ def all_delivery_records(payloads: DataFrame) -> DataFrame:
     return D.unnest_records(D.with_envelope(D.distinct_deliveries(payloads)), keep=RECORD_KEYS)
 
 
-def hash_spread(df: DataFrame) -> DataFrame:
-    """Spread rows evenly before bcrypt, whose CPU cost dwarfs the shuffle.
-
-    Uses at least the configured shuffle partitions and twice the cores, so
-    a small load still hashes on every core and a large one keeps the
-    cluster's partitioning.
-    """
-    spark = df.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-            2 * spark.sparkContext.defaultParallelism)
-    return df.repartition(n, "payload_id", "pos")
-
-
 def typed_rows(accepted: DataFrame, start: int, date_col: str = "load_date", cost: int = 10,
                run_date=None) -> DataFrame:
     """users-table rows of accepted records: ids from ``start`` + 1, hashed passwords."""
     typed = project_users(accepted, keys=["payload_id", "pos", date_col])
-    ided = hash_spread(assign_ids(typed, start, date=date_col))
+    ided = assign_ids(typed, start, date=date_col)
     date = F.lit(as_date(run_date)) if run_date is not None else F.col(date_col)
-    return ided.withColumn("date_insertion", date).withColumn(
-        "users_password", bcrypt_hash(F.col("users_password"), cost)
-    ).select(*USERS_COLUMNS)
+    dated = ided.withColumn("date_insertion", date).select(*USERS_COLUMNS)
+    return hash_passwords(dated, "users_password", cost, keys=["id"])
 
 
 def stamp_load_date(accepted: DataFrame) -> DataFrame:
@@ -79,8 +66,8 @@ def stamp_load_date(accepted: DataFrame) -> DataFrame:
 
 def hashed_passwords(accepted: DataFrame, cost: int = 10) -> DataFrame:
     """(payload_id, pos, users_password) with a fresh bcrypt hash per record."""
-    clear = hash_spread(project_users(accepted, fields=[("password", "text")]))
-    return clear.select("payload_id", "pos", bcrypt_hash(F.col("users_password"), cost).alias("users_password"))
+    clear = project_users(accepted, fields=[("password", "text")])
+    return hash_passwords(clear, "users_password", cost, keys=["payload_id", "pos"])
 
 
 def users_table(spark: SparkSession, wh: Warehouse, history: DataFrame) -> DataFrame:
@@ -90,21 +77,28 @@ def users_table(spark: SparkSession, wh: Warehouse, history: DataFrame) -> DataF
 
 
 def load_date_rows(spark: SparkSession, wh: Warehouse, payloads: DataFrame, history: DataFrame,
-                   run_date, cost: int = 10) -> DataFrame:
+                   run_date, cost: int = 10, env: DataFrame | None = None) -> DataFrame:
     """Replace ``run_date``'s users rows with its accepted current records; returns them.
 
     Ids continue after the largest id dated otherwise, so a rerun of the
-    date gives the same ids. Rejected records go to the quarantine.
+    date gives the same ids. Rejected deliveries and records go to the
+    quarantine. ``env`` may pass the date's already parsed current
+    deliveries (``with_envelope``) to avoid parsing them again.
     """
     run_date = as_date(run_date)
     table = users_table(spark, wh, history)
     start = max_id(table.where(F.col("date_insertion") != F.lit(run_date)))
-    # One date of deliveries is parsed by the quarantine and by the load.
-    env = D.with_envelope(D.current_deliveries(payloads.where(F.col("load_date") == F.lit(run_date))))
+    own = env is None
+    if own:
+        day = payloads.where(F.col("load_date") == F.lit(run_date))
+        # The date's parsed deliveries feed both the quarantine and the load.
+        env = D.with_envelope(D.current_deliveries(day)).persist(StorageLevel.MEMORY_AND_DISK)
     records = D.unnest_records(env, keep=RECORD_KEYS)
     write_quarantine(wh, records, env)
     rows = typed_rows(D.accepted_records(records), start, run_date=run_date, cost=cost)
     replace_partitions(rows, wh.users, "date_insertion")
+    if own:
+        env.unpersist()
     return wh.read(spark, "users").where(F.col("date_insertion") == F.lit(run_date)).select(*USERS_COLUMNS)
 
 
@@ -118,7 +112,7 @@ def write_quarantine(wh: Warehouse, records: DataFrame, enveloped: DataFrame, ru
     replace_partitions(q.join(dates, "payload_id"), wh.quarantine, "load_date")
 
 
-def append_records(spark: SparkSession, wh: Warehouse, payloads: DataFrame, history: DataFrame,
+def append_users(spark: SparkSession, wh: Warehouse, payloads: DataFrame, history: DataFrame,
                    cost: int = 10) -> DataFrame:
     """Append every accepted current record, dated by its load_date, with ids after the table's largest.
 
@@ -165,7 +159,7 @@ def password_hashes(spark: SparkSession, root: str) -> DataFrame:
 def users_after_append(spark: SparkSession, root: str) -> DataFrame:
     """The users table after appending every accepted current record, as (id, users_id, date_insertion)."""
     wh = Warehouse.in_session(spark)
-    return append_records(spark, wh, _payloads(spark, root), history(spark, root)).select(
+    return append_users(spark, wh, _payloads(spark, root), history(spark, root)).select(
         "id", "users_id", "date_insertion"
     )
 

@@ -25,3 +25,12 @@ def read_json_files(spark: SparkSession, path: str, load_date: dt.date | None =
         day.alias("load_date"),
         F.col("value").alias("body"),
     )
+
+
+def read_json_envelope(spark: SparkSession, path: str, load_date: dt.date | None = None) -> DataFrame:
+    """Each JSON file under ``path`` with its envelope status and record count."""
+    from userfeed.operators.deliveries import with_envelope
+
+    return with_envelope(read_json_files(spark, path, load_date)).select(
+        "source", "payload_id", "load_date", "status", F.col("user_count").alias("records")
+    )
