@@ -97,3 +97,16 @@ def test_daily_rerun_replaces_outputs(spark, scratch):
     assert users.count() == 1
     assert users.where(F.col("users_password").startswith("$2a$04$")).count() == 1
     assert spark.read.parquet(wh.summary).where("date_insert = '2026-01-01'").count() == len(first)
+
+
+def test_empty_run_date_clears_its_rows(spark, scratch):
+    from userfeed.plans.loading import load_date_rows
+
+    wh = Warehouse(scratch)
+    hist = spark.createDataFrame([], USERS_SCHEMA).unionByName(
+        spark.createDataFrame([(5, 1, dt.date(2026, 1, 3)), (6, 2, dt.date(2026, 1, 4))],
+                              "id long, users_id int, date_insertion date"), allowMissingColumns=True)
+    p = spark.createDataFrame(ROWS, PAYLOADS_SCHEMA)
+    loaded = load_date_rows(spark, wh, p, hist, dt.date(2026, 1, 3), cost=4)
+    assert loaded.count() == 0
+    assert sorted(r.id for r in wh.read(spark, "users").collect()) == [6]

@@ -19,7 +19,7 @@ from userfeed.operators import deliveries as D
 from userfeed.operators.keys import assign_ids, max_id
 from userfeed.operators.records import project_users
 from userfeed.schema import USERS_COLUMNS
-from userfeed.sinks.storage import Warehouse, append_partitions, replace_partitions, seed_table
+from userfeed.sinks.storage import Warehouse, append_partitions, replace_partition, replace_partitions, seed_table
 from userfeed.sources.tables import read_table
 
 DEFAULT_RUN_DATE = dt.date(2026, 3, 2)
@@ -96,7 +96,7 @@ def load_date_rows(spark: SparkSession, wh: Warehouse, payloads: DataFrame, hist
     records = D.unnest_records(env, keep=RECORD_KEYS)
     write_quarantine(wh, records, env)
     rows = typed_rows(D.accepted_records(records), start, run_date=run_date, cost=cost)
-    replace_partitions(rows, wh.users, "date_insertion")
+    replace_partition(rows, wh.users, "date_insertion", run_date.isoformat())
     if own:
         env.unpersist()
     return wh.read(spark, "users").where(F.col("date_insertion") == F.lit(run_date)).select(*USERS_COLUMNS)

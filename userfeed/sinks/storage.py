@@ -35,6 +35,16 @@ def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
     )
 
 
+def replace_partition(df: DataFrame, path: str, partition: str, value) -> None:
+    """Replace the single partition ``partition=value`` of the table at ``path`` with ``df``.
+
+    The partition folder is overwritten as a whole, so it ends up holding
+    exactly ``df``'s rows, none at all when ``df`` is empty.
+    """
+    target = f"{path.rstrip('/')}/{partition}={value}"
+    df.drop(partition).write.mode("overwrite").parquet(target)
+
+
 def append_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Append ``df`` to the table at ``path``, partitioned by ``partition``."""
     balanced(df, partition).write.mode("append").partitionBy(partition).parquet(path)
