@@ -145,3 +145,72 @@ def known_values(element):
         v = get_path(element, path)
         if v is not _MISSING:
             yield path, v
+
+
+_JAVA_DOUBLE = __import__("re").compile(
+    r"[+-]?(NaN|Infinity|((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[fFdD]?)")
+
+
+def _java_trim(s: str) -> str:
+    i, j = 0, len(s)
+    while i < j and ord(s[i]) <= 0x20:
+        i += 1
+    while j > i and ord(s[j - 1]) <= 0x20:
+        j -= 1
+    return s[i:j]
+
+
+def _parse_double(s: str):
+    """Java's Double.parseDouble on trimmed text, or None when it throws."""
+    s = _java_trim(s)
+    if not _JAVA_DOUBLE.fullmatch(s):
+        return None
+    core = s.rstrip("fFdD") if s[-1:] in "fFdD" and "Infinity" not in s and "NaN" not in s else s
+    return float(core.replace("Infinity", "inf"))
+
+
+def _int_of_double(d: float) -> int:
+    if math.isnan(d):
+        return 0
+    if math.isinf(d):
+        return 2**31 - 1 if d > 0 else -2**31
+    return max(-2**31, min(2**31 - 1, int(d)))
+
+
+def _wrap32(n: int) -> int:
+    return (n + 2**31) % 2**32 - 2**31
+
+
+def as_int(v) -> int:
+    if v is None or isinstance(v, (list, dict)):
+        return 0
+    if isinstance(v, bool):
+        return int(v)
+    if isinstance(v, int):
+        return _wrap32(v)
+    if isinstance(v, float):
+        return _int_of_double(v)
+    s = _java_trim(v)
+    if not s:
+        return 0
+    body = s[1:] if s[0] == "+" else s
+    digits = body[1:] if body[:1] == "-" else body
+    if all("0" <= c <= "9" for c in digits):
+        try:
+            n = int(body)
+        except ValueError:
+            return 0
+        return n if -2**31 <= n < 2**31 else 0
+    d = _parse_double(body)
+    return 0 if d is None else _int_of_double(d)
+
+
+def as_double(v) -> float:
+    if v is None or isinstance(v, (list, dict)):
+        return 0.0
+    if isinstance(v, bool):
+        return float(v)
+    if isinstance(v, (int, float)):
+        return float(v)
+    d = _parse_double(v)
+    return 0.0 if d is None else d

@@ -125,3 +125,23 @@ def test_required_paths(spark):
     }
     ids = {r.pos: (r.element_type, r.id_text) for r in D.element_id_text(_records(spark, variants)).collect()}
     assert ids[0] == ("object", "1") and ids[9] == ("string", None) and ids[10] == ("number", None)
+
+
+TEXT_NUMBERS = ["inf", "nan", "NaN", "Infinity", "-Infinity", "1_000", "1.5f", "2d", "0x10", " +7 ", "-", "+",
+                "1e3", "2147483648", "-2147483648", "9.99e9", "\t12\n", "1.", ".5", "1e", "", "007", "-0"]
+
+
+def test_text_to_number_follows_java_parsing(spark):
+    import json
+
+    import reference_json as ref
+
+    df = spark.createDataFrame([(json.dumps(t),) for t in TEXT_NUMBERS], "j string").select(
+        "j", F.parse_json("j").alias("v"))
+    got = {r.j: (r.i, r.d) for r in df.select("j", as_int(F.col("v")).alias("i"),
+                                              as_double(F.col("v")).alias("d")).collect()}
+    for t in TEXT_NUMBERS:
+        want = (ref.as_int(t), ref.as_double(t))
+        have = got[json.dumps(t)]
+        assert have[0] == want[0], (t, have, want)
+        assert have[1] == pytest.approx(want[1], nan_ok=True), (t, have, want)

@@ -99,3 +99,17 @@ def test_quarantine_reason_counts(spark, stored):
             want[k] = (d, r + 1)
     got = {(r.load_date, r.reason): (r.deliveries, r.records) for r in P.quarantine_reasons(spark, root).collect()}
     assert got == want
+
+
+def test_coerced_numeric_values(spark, stored):
+    root, _, parsed = stored
+    want = {}
+    for pid, pos, el in elements(parsed):
+        if isinstance(el, dict):
+            for path, v in ref.known_values(el):
+                want[(pid, pos, path)] = (ref.as_int(v), ref.as_double(v))
+    got = {(r.payload_id, r.pos, r.path): (r.as_int, r.as_double) for r in P.coerced_values(spark, root).collect()}
+    assert got.keys() == want.keys()
+    bad = [(k, got[k], want[k]) for k in want
+           if got[k][0] != want[k][0] or not (got[k][1] == want[k][1] or abs(got[k][1] - want[k][1]) < 1e-9)]
+    assert bad == []

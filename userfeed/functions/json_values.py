@@ -92,6 +92,17 @@ def _wrap_to_int(n: Column) -> Column:
     return (F.pmod(dec + F.lit(2147483648), F.lit(4294967296)) - F.lit(2147483648)).cast("int")
 
 
+# Decimal text Java's Double.parseDouble accepts: NaN, Infinity, or digits with
+# optional point and exponent, each optionally signed and ending in f, F, d or D.
+JAVA_NUMBER_PATTERN = r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)$"
+
+
+def _java_parse_double(trimmed: Column) -> Column:
+    """Double of already trimmed text as Java parses it; NULL where Java would throw."""
+    core = F.regexp_replace(trimmed, r"[fFdD]$", "")
+    return F.when(trimmed.rlike(JAVA_NUMBER_PATTERN), core.try_cast("double"))
+
+
 def text_to_int(s: Column) -> Column:
     """Lenient int of text: digits parse exactly (0 on overflow), other numeric text truncates, else 0."""
     trimmed = _java_trim(s)
@@ -99,13 +110,13 @@ def text_to_int(s: Column) -> Column:
     all_digits = trimmed.rlike(r"^[+-]?[0-9]*$")
     return (
         F.when(all_digits, F.coalesce(unsigned.try_cast("int"), F.lit(0)))
-        .otherwise(_double_to_int(trimmed.try_cast("double")))
+        .otherwise(_double_to_int(_java_parse_double(unsigned)))
     )
 
 
 def text_to_double(s: Column) -> Column:
     """Lenient double of text: numeric text parses, anything else is 0.0."""
-    return F.coalesce(_java_trim(s).try_cast("double"), F.lit(0.0))
+    return F.coalesce(_java_parse_double(_java_trim(s)), F.lit(0.0))
 
 
 def as_int(v: Column) -> Column:
