@@ -110,3 +110,27 @@ def test_empty_run_date_clears_its_rows(spark, scratch):
     loaded = load_date_rows(spark, wh, p, hist, dt.date(2026, 1, 3), cost=4)
     assert loaded.count() == 0
     assert sorted(r.id for r in wh.read(spark, "users").collect()) == [6]
+
+
+def test_run_daily_on_stored_tables_matches_its_definition(spark, data_dir, scratch):
+    from userfeed.operators.summary import render_summary
+    from userfeed.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.01"
+    rd = dt.date(2026, 3, 2)
+    wh = Warehouse(scratch)
+    payloads = read_table(spark, root, "payloads")
+    hist = read_table(spark, root, "user_history")
+    archive = read_table(spark, root, "summary_archive")
+    got = run_daily(spark, wh, payloads, hist, archive, rd, cost=4).orderBy("id").collect()
+    loaded = wh.read(spark, "users").where(F.col("date_insertion") == F.lit(rd))
+    after = hist.where(F.col("date_insertion") != F.lit(rd)).unionByName(loaded)
+    want = [r.line for r in render_summary(after).orderBy("line_no").collect()]
+    start = archive.where(F.col("date_insert") != F.lit(rd)).agg(F.max("id")).first()[0]
+    assert [r.registers for r in got] == want
+    assert [r.id for r in got] == list(range(start + 1, start + 1 + len(want)))
+    accepted = D.accepted_records(D.unnest_records(D.with_envelope(D.current_deliveries(
+        payloads.where(F.col("load_date") == F.lit(rd)))), keep=["payload_id"]))
+    assert loaded.count() == accepted.count()
+    first_id = hist.where(F.col("date_insertion") != F.lit(rd)).agg(F.max("id")).first()[0] + 1
+    assert sorted(r.id for r in loaded.collect()) == list(range(first_id, first_id + accepted.count()))
