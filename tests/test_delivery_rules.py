@@ -1,9 +1,9 @@
-"""Delivery jobs over the stored payloads checked against plain-Python reference rules."""
+"""Delivery jobs over the stored payloads checked against a plain-Python statement of the JSON rules."""
 
 import pyarrow.parquet as pq
 import pytest
 
-import reference_json as ref
+import json_rules as ref
 from userfeed.plans import deliveries as P
 
 

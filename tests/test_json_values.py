@@ -134,7 +134,7 @@ TEXT_NUMBERS = ["inf", "nan", "NaN", "Infinity", "-Infinity", "1_000", "1.5f", "
 def test_text_to_number_follows_java_parsing(spark):
     import json
 
-    import reference_json as ref
+    import json_rules as ref
 
     df = spark.createDataFrame([(json.dumps(t),) for t in TEXT_NUMBERS], "j string").select(
         "j", F.parse_json("j").alias("v"))

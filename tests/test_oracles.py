@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_job_matches_its_sql_statement(spark, data_dir, folder, job, sql):
     root = f"{data_dir}/{folder}"
     con = duck(root)
     got = job(spark, root)
