@@ -19,7 +19,7 @@ def archive_sections(spark: SparkSession, root: str) -> DataFrame:
     return archived_summary_sections(read_table(spark, root, "summary_archive"))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return; the tests compare each job with it.
 
 SUMMARY_FILE_LINES_SQL = """WITH parts AS (
   SELECT file_name, string_split_regex(content, '\\r\\n|\\r|\\n') AS lines FROM summary_files)

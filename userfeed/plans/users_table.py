@@ -104,7 +104,7 @@ def distinct_users_per_day(spark: SparkSession, root: str) -> DataFrame:
     return audits.approx_distinct_users_per_day(users(spark, root))
 
 
-# Reference SQL (DuckDB) over the stored tables, stating what the jobs above
+# DuckDB SQL over the stored tables, stating what the jobs above
 # return; the test suite compares each job with its statement.
 
 AGE_BAND_SQL_CASE = """CASE
