@@ -67,3 +67,17 @@ def test_summary_file_round_trip(spark, scratch):
     assert [(r.line_no, r.line) for r in back] == [(1, "registers"), (2, "3"), (3, ""), (4, "a, b")]
     write_summary(lines.where("line_no < 3"), scratch, dt.date(2026, 7, 1))
     assert read_summary(spark, target, "x").count() == 2
+
+
+def test_first_record_header_mode(spark, scratch):
+    import pytest
+
+    fits = [json.dumps({"users": [{"a": 1, "b": 2}, {"a": 3}]})]
+    drifts = [json.dumps({"users": [{"a": 1}, {"a": 3, "b": 2}]})]
+    cells, width = export_flat_csv(spark, Warehouse(f"{scratch}/1"), D.current_deliveries(_payloads(spark, fits)),
+                                   mode="first")
+    got = {(r.pos, r.path): r.cell for r in cells.collect()}
+    assert got == {(0, "a"): "1", (0, "b"): "2", (1, "a"): "3", (1, "b"): ""} and width == 2
+    with pytest.raises(ValueError, match="b"):
+        export_flat_csv(spark, Warehouse(f"{scratch}/2"), D.current_deliveries(_payloads(spark, drifts)),
+                        mode="first")
