@@ -113,3 +113,25 @@ def test_coerced_numeric_values(spark, stored):
     bad = [(k, got[k], want[k]) for k in want
            if got[k][0] != want[k][0] or not (got[k][1] == want[k][1] or abs(got[k][1] - want[k][1]) < 1e-9)]
     assert bad == []
+
+
+def test_quarantines_keep_raw_content(spark, stored, scratch):
+    import json
+
+    from userfeed.plans.deliveries import quarantine_all, rejects_with_quarantine, statuses_with_quarantine
+    from userfeed.sinks.storage import Warehouse
+
+    root, bodies, parsed = stored
+    wh = Warehouse(scratch)
+    p = P.payloads(spark, root)
+    status = {r.payload_id: r.status for r in statuses_with_quarantine(spark, wh, p).collect()}
+    assert status == {pid: st for pid, (st, _, _) in parsed.items()}
+    kept = {r.payload_id: r.raw for r in spark.read.parquet(wh.path("envelope_status")).collect()}
+    for pid, (st, _, _) in parsed.items():
+        assert kept[pid] == (bodies[pid] if st != "ok" else None)
+    rejects_with_quarantine(spark, wh, p)
+    for r in spark.read.parquet(wh.path("rejected_records")).collect():
+        el = parsed[r.payload_id][2]["users"][r.pos]
+        assert json.loads(r.raw) == el
+    q = {(r.payload_id, r.pos): r.reason for r in quarantine_all(spark, wh, p).collect()}
+    assert {k[0] for k in q if k[1] is None} == {pid for pid, (st, _, _) in parsed.items() if st != "ok"}

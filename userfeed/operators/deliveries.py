@@ -186,12 +186,17 @@ def element_id_text(records: DataFrame) -> DataFrame:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """(payload_id, pos, reason, missing) of rejected elements: not_object or incomplete."""
+    """(payload_id, pos, reason, missing) of rejected elements: not_object or incomplete.
+
+    A ``_raw`` column of the records, when present, is kept as ``raw``.
+    """
+    extra = [F.col("_raw").alias("raw")] if "_raw" in records.columns else []
     return records.where(~F.col("accepted")).select(
         "payload_id",
         "pos",
         F.when(F.col("is_object"), F.lit("incomplete")).otherwise(F.lit("not_object")).alias("reason"),
         "missing",
+        *extra,
     )
 
 
