@@ -134,3 +134,19 @@ def test_run_daily_on_stored_tables_matches_its_definition(spark, data_dir, scra
     assert loaded.count() == accepted.count()
     first_id = hist.where(F.col("date_insertion") != F.lit(rd)).agg(F.max("id")).first()[0] + 1
     assert sorted(r.id for r in loaded.collect()) == list(range(first_id, first_id + accepted.count()))
+
+
+def test_backfill_resumes_after_the_completed_dates(spark, scratch):
+    from userfeed.plans.backfill import backfill_history
+
+    wh = Warehouse(scratch)
+    p = spark.createDataFrame(ROWS, PAYLOADS_SCHEMA)
+    first = backfill_history(spark, wh, p.where("load_date = '2026-01-01'"), dates_per_job=1, cost=4)
+    assert [(r.load_date.day, r.loaded) for r in first.collect()] == [(1, 1)]
+    done = backfill_history(spark, wh, p, dates_per_job=1, cost=4)
+    got = {r.load_date.day: (r.deliveries, r.bad_envelopes, r.loaded, r.rejected) for r in done.collect()}
+    assert got == {1: (2, 1, 1, 0), 2: (2, 1, 1, 1)}
+    users = wh.read(spark, "users").orderBy("id").collect()
+    assert [r.id for r in users] == [1, 2]
+    assert [r.date_insertion.day for r in users] == [1, 2]
+    assert all(r.users_password.startswith("$2a$04$") for r in users)
