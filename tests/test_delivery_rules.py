@@ -135,3 +135,27 @@ def test_quarantines_keep_raw_content(spark, stored, scratch):
         assert json.loads(r.raw) == el
     q = {(r.payload_id, r.pos): r.reason for r in quarantine_all(spark, wh, p).collect()}
     assert {k[0] for k in q if k[1] is None} == {pid for pid, (st, _, _) in parsed.items() if st != "ok"}
+
+
+def test_headers_widening_and_drift(spark, stored):
+    root, _, parsed = stored
+    objects = {}
+    for pid, pos, el in elements(parsed):
+        if isinstance(el, dict):
+            objects.setdefault(pid, []).append((pos, ref.leaves(el)))
+    want_header, want_wide, want_drift = {}, {}, {}
+    for pid, recs in objects.items():
+        header = sorted(recs[0][1])
+        for i, path in enumerate(header, start=1):
+            want_header[(pid, i)] = path
+        for pos, leaves in recs:
+            for i, path in enumerate(header, start=1):
+                want_wide[(pid, pos, i)] = (path, leaves[path][1] if path in leaves else "")
+            for path in set(leaves) - set(header):
+                want_drift[(pid, path)] = want_drift.get((pid, path), 0) + 1
+    got_header = {(r.payload_id, r.ordinal): r.path for r in P.headers(spark, root).collect()}
+    assert got_header == want_header
+    got_wide = {(r.payload_id, r.pos, r.ordinal): (r.path, r.cell) for r in P.widened(spark, root).collect()}
+    assert got_wide == want_wide
+    got_drift = {(r.payload_id, r.path): r.records for r in P.drift_paths(spark, root).collect()}
+    assert got_drift == want_drift
