@@ -159,3 +159,46 @@ def test_headers_widening_and_drift(spark, stored):
     assert got_wide == want_wide
     got_drift = {(r.payload_id, r.path): r.records for r in P.drift_paths(spark, root).collect()}
     assert got_drift == want_drift
+
+
+def test_typed_profiles(spark, stored):
+    from userfeed.schema import USER_FIELDS, column_name
+
+    root, _, parsed = stored
+    conv = {"int": ref.as_int, "double": ref.as_double, "text": ref.as_text}
+    want = {}
+    for pid, pos, el in elements(parsed):
+        if isinstance(el, dict) and not ref.missing_paths(el):
+            row = []
+            for path, kind in USER_FIELDS:
+                v = ref.get_path(el, path)
+                row.append(None if v is ref._MISSING else conv[kind](v))
+            want[(pid, pos)] = tuple(row)
+    cols = [column_name(p) for p, _ in USER_FIELDS]
+    got = {(r.payload_id, r.pos): tuple(r[c] for c in cols) for r in P.typed_profiles(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        for c, a, b in zip(cols, got[k], want[k]):
+            assert a == b or (isinstance(a, float) and abs(a - b) < 1e-9), (k, c, a, b)
+
+
+def test_ids_follow_current_deliveries(spark, stored):
+    import pyarrow.parquet as pq2
+
+    from userfeed.plans.loading import new_record_ids
+
+    root, _, parsed = stored
+    meta = pq2.read_table(f"{root}/payloads.parquet",
+                          columns=["payload_id", "source_id", "load_date", "fetched_at"]).to_pylist()
+    best = {}
+    for r in meta:
+        k = (r["source_id"], r["load_date"])
+        if k not in best or (r["fetched_at"], r["payload_id"]) > best[k]:
+            best[k] = (r["fetched_at"], r["payload_id"])
+    current = {pid: day for (_, day), (_, pid) in best.items()}
+    keys = sorted((current[pid], pid, pos) for pid, pos, el in elements(parsed)
+                  if pid in current and isinstance(el, dict) and not ref.missing_paths(el))
+    start = max(r["id"] for r in pq2.read_table(f"{root}/user_history.parquet", columns=["id"]).to_pylist())
+    want = {(pid, pos): start + i + 1 for i, (_, pid, pos) in enumerate(keys)}
+    got = {(r.payload_id, r.pos): r.id for r in new_record_ids(spark, root).collect()}
+    assert got == want
