@@ -202,3 +202,33 @@ def test_ids_follow_current_deliveries(spark, stored):
     want = {(pid, pos): start + i + 1 for i, (_, pid, pos) in enumerate(keys)}
     got = {(r.payload_id, r.pos): r.id for r in new_record_ids(spark, root).collect()}
     assert got == want
+
+
+def test_feed_day_status(spark, stored):
+    import pyarrow.parquet as pq2
+
+    from userfeed.plans.loading import feed_day_status
+
+    root, _, parsed = stored
+    meta = pq2.read_table(f"{root}/payloads.parquet",
+                          columns=["payload_id", "source_id", "load_date", "fetched_at"]).to_pylist()
+    groups = {}
+    for r in meta:
+        groups.setdefault((r["source_id"], r["load_date"]), []).append(r)
+    want = {}
+    for key, rows in groups.items():
+        ids = {r["payload_id"] for r in rows}
+        cur = max(rows, key=lambda r: (r["fetched_at"], r["payload_id"]))
+        st, _, doc = parsed[cur["payload_id"]]
+        acc = rej = 0
+        if st == "ok":
+            for el in doc["users"]:
+                if isinstance(el, dict) and not ref.missing_paths(el):
+                    acc += 1
+                else:
+                    rej += 1
+        want[key] = (len(ids), len(rows) - len(ids), cur["payload_id"], st, acc, rej,
+                     cur["fetched_at"].date() > key[1])
+    got = {(r.source_id, r.load_date): (r.deliveries, r.repeats, r.current_payload_id, r.status, r.accepted,
+                                        r.rejected, r.late) for r in feed_day_status(spark, root).collect()}
+    assert got == want
