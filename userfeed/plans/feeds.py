@@ -32,14 +32,17 @@ def download_snapshots(spark: SparkSession, wh: Warehouse, feeds: DataFrame, run
     """
     run_date = as_date(run_date)
     enabled = feeds.where(F.col("enabled")).select("source_id", "url")
-    got = fetch_payloads(enabled, timeout=timeout, retries=retries).persist()
+    # Responses are written once as the date's raw fetches, so every feed is
+    # fetched exactly once and later steps read the stored responses.
+    fetches = f"{wh.path('fetches')}/fetch_date={run_date.isoformat()}"
+    fetch_payloads(enabled, timeout=timeout, retries=retries).write.mode("overwrite").parquet(fetches)
+    got = spark.read.parquet(fetches)
     start = max_id(wh.read(spark, "snapshots"), "payload_id") if path_exists(spark, wh.snapshots) else 0
     # One row per enabled feed (a registry-sized table), numbered in source order.
     numbered = got.withColumn(
         "payload_id", (F.lit(start) + F.row_number().over(Window.orderBy("source_id"))).cast("long")
     ).withColumn("load_date", F.lit(run_date))
     landed = land_snapshot(spark, wh, numbered, run_date)
-    got.unpersist()
     return landed.join(numbered.select("payload_id", "http_status", "error", "attempts"), "payload_id")
 
 
