@@ -6,7 +6,6 @@ import json
 from pyspark.sql import functions as F
 
 from userfeed.operators import deliveries as D
-from userfeed.operators.flatten import with_leaves
 from userfeed.plans.daily import export_flat_csv, land_snapshot
 from userfeed.sinks import csv_export
 from userfeed.sinks.storage import Warehouse
