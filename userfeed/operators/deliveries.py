@@ -52,6 +52,27 @@ def current_choice(payloads: DataFrame) -> DataFrame:
     )
 
 
+def distinct_results(results: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Deduplicate per-delivery results computed before any shuffle.
+
+    Copies of a payload are identical, so a result computed from each copy is
+    identical too. Computing small results (status, counts, quarantine
+    rows) on every row where it is read and deduplicating only those keeps
+    the bodies out of the shuffle entirely.
+    """
+    return results.dropDuplicates(keys or ["payload_id"])
+
+
+def current_rows(payloads: DataFrame) -> DataFrame:
+    """Payload rows of current deliveries, copies included (no shuffle of bodies).
+
+    The current-delivery keys hold one row per feed and day, so the semi join
+    broadcasts a small side and filters the bodies where they are read.
+    """
+    winners = current_choice(payloads).select("payload_id")
+    return payloads.join(winners, "payload_id", "left_semi")
+
+
 def current_deliveries(payloads: DataFrame) -> DataFrame:
     """Distinct deliveries that are the current one of their feed and day."""
     winners = current_choice(payloads).select("payload_id")

@@ -172,9 +172,9 @@ def feed_day_status(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
     )
     choice = D.current_choice(p)
-    counted = D.with_record_counts(D.with_envelope(D.current_deliveries(p))).select(
+    counted = D.distinct_results(D.with_record_counts(D.with_envelope(D.current_rows(p))).select(
         "payload_id", "status", "accepted", "rejected"
-    )
+    ))
     return (
         stats.join(choice, ["source_id", "load_date"])
         .join(counted, "payload_id")
