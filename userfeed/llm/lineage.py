@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from userfeed.session import checkpoint_root
 
@@ -19,3 +21,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_root(df.sparkSession) or tempfile.mkdtemp(prefix="checkpoints-"))
     return df.checkpoint()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` as a compressed table in the cluster's checkpoint folder, for results too wide for a checkpoint."""
+    spark = df.sparkSession
+    root = checkpoint_root(spark) or tempfile.mkdtemp(prefix="checkpoints-")
+    path = f"{root.rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that nothing refers to any more.
+
+    It does so once the driver has collected its garbage, which by itself may be half an hour away.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

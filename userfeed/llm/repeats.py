@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userfeed.llm.lineage import cut_lineage
+from userfeed.llm.lineage import cut_lineage, release_shuffles, saved
 from userfeed.sources.tables import read_table
 
 LENGTH = 50
@@ -118,52 +118,84 @@ def _cover(starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
     return [tuple(r) for r in runs]
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id with starts and ends (byte offsets, may overlap) of the passages that earlier documents hold.
-
-    Documents without such passages have no row. Null texts count as empty. Ids must be whole numbers and unique.
-    """
-    texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")).where(F.octet_length("text") >= length)
-
+def _anchors_of(texts: DataFrame, length: int) -> DataFrame:
+    """doc_id and the distinct anchors of its text."""
     @F.pandas_udf("array<long>")
     def keys(column: pd.Series) -> pd.Series:
         return pd.Series([np.unique(anchors(t.encode(), length)[0]).view(np.int64) for t in column], dtype=object)
 
-    held = texts.select("doc_id", F.explode(keys.asNondeterministic()("text")).alias("key"))
-    shared = held.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("key")
-    told = cut_lineage(held.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
+    return saved(texts.select("doc_id", keys.asNondeterministic()("text").alias("keys")))
+
+
+def _shared_anchors(held: DataFrame) -> DataFrame:
+    """doc_id and those of its anchors that another document has too."""
+    each = held.select("doc_id", F.explode("keys").alias("key"))
+    shared = each.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return saved(each.join(shared.select("key"), "key", "left_semi").groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
+
 
+def _passages(texts: DataFrame, told: DataFrame, length: int) -> DataFrame:
+    """The distinct passages around the given anchors of each document, and where they start in it."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            rows = []
             for doc_id, text, wanted in zip(pdf["doc_id"], pdf["text"], pdf["keys"]):
                 data = text.encode()
                 key, low, high = anchors(data, length)
                 on = np.isin(key, np.asarray(wanted, np.int64).view(np.uint64))
-                passages = [data[a:b + length] for a, b in zip(low[on].tolist(), high[on].tolist())]
-                yield pd.DataFrame({"doc_id": doc_id, "key": key[on].view(np.int64), "at": low[on], "passage": passages})
+                places: dict[tuple[int, bytes], list[int]] = {}
+                for k, a, b in zip(key[on].view(np.int64).tolist(), low[on].tolist(), high[on].tolist()):
+                    places.setdefault((k, data[a:b + length]), []).append(a)
+                rows += [(doc_id, k, passage, at) for (k, passage), at in places.items()]
+            yield pd.DataFrame(rows, columns=["doc_id", "key", "passage", "places"])
 
-    found = texts.join(told, "doc_id").mapInPandas(cut, "doc_id long, key long, at long, passage binary").withColumn(
-        "digest", F.unhex(F.substring(F.sha2("passage", 256), 1, 32)))
-    passages = cut_lineage(found.groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.first("key").alias("key"), F.first("passage").alias("passage")))
-    parts = max(1, -(-passages.count() // PART_PASSAGES))
+    return saved(texts.join(told, "doc_id").mapInPandas(cut, "doc_id long, key long, passage binary, places array<long>"))
+
+
+def _passage_spans(found: DataFrame, length: int) -> DataFrame:
+    """doc_id with starts and ends of what smaller documents hold of its passages."""
+    name = F.xxhash64("passage").alias("name")
+    distinct = found.groupBy("key", "passage").agg(F.min("doc_id").alias("doc_id"))
+    parts = max(1, -(-found.count() // PART_PASSAGES))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         family = SuffixFamily(length)
         for pdf in batches:
-            marks = family.scan_and_add([bytes(p) for p in pdf["passage"]], pdf["first"].to_numpy())
+            marks = family.scan_and_add([bytes(p) for p in pdf["passage"]], pdf["doc_id"].to_numpy())
             spans = [_spans(m, length) for m in marks]
-            yield pd.DataFrame({"digest": pdf["digest"], "first": pdf["first"], "size": [len(p) for p in pdf["passage"]],
+            yield pd.DataFrame({"doc_id": pdf["doc_id"], "name": pdf["name"],
                                 "starts": [s for s, _ in spans], "ends": [e for _, e in spans]})
 
-    scanned = passages.repartition(parts, "key").sortWithinPartitions("first").mapInPandas(
-        scan, "digest binary, first long, size long, starts array<long>, ends array<long>")
-    whole = F.col("doc_id") > F.col("first")
-    place = lambda ends, all_: F.when(whole, F.array(all_)).otherwise(F.transform(ends, lambda e: e + F.col("at")))
-    return found.select("doc_id", "at", "digest").join(scanned, "digest").select(
-        "doc_id", place("starts", F.col("at")).alias("starts"), place("ends", F.col("at") + F.col("size")).alias("ends")
+    scanned = distinct.select("key", "doc_id", name, "passage").repartition(parts, "key").sortWithinPartitions("doc_id").mapInPandas(
+        scan, "doc_id long, name long, starts array<long>, ends array<long>")
+    # The first document with a passage takes the scan's spans; for every later one all of it is repeated.
+    spread = lambda column, whole: F.flatten(F.transform("places", lambda at: F.transform(
+        F.coalesce(column, F.array(whole)), lambda x: x + at)))
+    return saved(found.select("doc_id", name, F.octet_length("passage").cast("long").alias("size"), "places").join(
+        scanned, ["doc_id", "name"], "left").select(
+        "doc_id", spread(F.col("starts"), F.lit(0).cast("long")).alias("starts"), spread(F.col("ends"), F.col("size")).alias("ends")
     ).where(F.size("starts") > 0).groupBy("doc_id").agg(
-        F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
+        F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends")))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id with starts and ends (byte offsets, may overlap) of the passages that earlier documents hold.
+
+    Documents without such passages have no row. Null texts count as empty. Ids must be whole numbers and unique.
+    """
+    spark = docs.sparkSession
+    texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")).where(F.octet_length("text") >= length)
+    # A copy of a whole earlier text goes as a whole and has nothing to add to the index.
+    digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").cast("long").alias("size"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = cut_lineage(digests.join(first, "digest").where("doc_id > first").select("doc_id", "size"))
+    told = _shared_anchors(_anchors_of(texts, length)).join(copies, "doc_id", "left_anti")
+    release_shuffles(spark)
+    found = _passages(texts, told, length)
+    release_shuffles(spark)
+    spans = _passage_spans(found, length)
+    release_shuffles(spark)
+    return spans.unionByName(copies.select("doc_id", F.array(F.lit(0).cast("long")).alias("starts"), F.array("size").alias("ends")))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
