@@ -13,19 +13,20 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from userfeed.sources.tables import read_table
 
 MARKER = "▁"
-MOST_WORDS = 500_000
+MOST_WORDS = 200_000
+SLICE_ROWS = 500
 #: Words of at most so many bytes are segmented together.
 SHORT_BYTES = 64
 #: Log score of an uncovered character, below the lowest piece.
@@ -118,6 +119,7 @@ class PieceEncoder:
         self.unknown = min(normal, default=0.0) - UNKNOWN_PENALTY
         self.known: dict[str, bytes] = {}
         self.arrays = [np.array(a) for a in (self.trie.base, self.trie.check, self.trie.value, vocabulary.scores)]
+        self.spaced = [p.replace(MARKER, " ") for p in vocabulary.pieces]
         self.byte_of = {i: b for b, i in enumerate(vocabulary.byte_ids)}
 
     def segment_together(self, words: list[str]) -> list[list[int]]:
@@ -225,9 +227,10 @@ class PieceEncoder:
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of piece ids: byte pieces joined to characters, markers to spaces, the first one dropped."""
-        pieces, byte_of = self.vocabulary.pieces, self.byte_of
-        data = b"".join([bytes([byte_of[i]]) if i in byte_of else pieces[i].encode() for i in ids])
-        return data.decode("utf-8", "replace").replace(MARKER, " ")[1:]
+        if self.byte_of.keys().isdisjoint(ids):
+            return "".join([self.spaced[i] for i in ids])[1:]
+        data = b"".join([bytes([self.byte_of[i]]) if i in self.byte_of else self.spaced[i].encode() for i in ids])
+        return data.decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=1)
@@ -242,20 +245,23 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text
     Null and empty texts have no ids and decode to the empty text. A text that itself holds the marker decodes to
     spaces there, so its ``round_trip`` is false. Columns of these names are replaced; all rows stay.
     """
-    @F.pandas_udf("ids array<int>, n_pieces long, round_trip boolean")
-    def encode(column: pd.Series) -> pd.DataFrame:
+    kept = docs.drop("ids", "n_pieces", "round_trip")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(vocabulary)
-        ids: list[np.ndarray] = []
-        same: list[bool] = []
-        for at in range(0, len(column), 500):
-            texts = [t if isinstance(t, str) else "" for t in column[at:at + 500]]
-            found = encoder.encode(texts)
-            ids += found
-            same += [encoder.decode(i.tolist()) == t for i, t in zip(found, texts)]
-        return pd.DataFrame({"ids": ids, "n_pieces": [len(i) for i in ids], "round_trip": same})
-
-    return docs.drop("ids", "n_pieces", "round_trip").withColumn(
-        "_pieces", encode.asNondeterministic()(docs[text_col])).select("*", "_pieces.*").drop("_pieces")
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                some = batch.slice(at, SLICE_ROWS)
+                texts = [t or "" for t in some.column(text_col).to_pylist()]
+                found = encoder.encode(texts)
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+                same = [encoder.decode(i.tolist()) == t for i, t in zip(found, texts)]
+                yield pa.RecordBatch.from_arrays([*some.columns, ids, pa.array(np.diff(ends).astype(np.int64)), pa.array(same)],
+                                                 names=[*some.schema.names, "ids", "n_pieces", "round_trip"])
+
+    added = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("n_pieces", "long").add("round_trip", "boolean")
+    return kept.mapInArrow(encode, T.StructType([*kept.schema.fields, *added.fields]))
 
 
 def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
