@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A well-formed bcrypt hash: $2a$, $2b$ or $2y$, a two-digit cost, $, then 53
-# characters of the bcrypt base-64 alphabet.
-BCRYPT_HASH_PATTERN = r"^\$2[aby]\$[0-9]{2}\$[./A-Za-z0-9]{53}$"
+# characters of the bcrypt base-64 alphabet and the end, without a line feed.
+BCRYPT_HASH_PATTERN = r"^\$2[aby]\$[0-9]{2}\$[./A-Za-z0-9]{53}\z"
 
 
 def daily_load_counts(users: DataFrame) -> DataFrame:
