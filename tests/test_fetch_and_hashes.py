@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -41,8 +42,12 @@ def test_download_lands_enabled_feeds(spark, scratch):
     got = {r.source_id: r for r in landed.collect()}
     assert set(got) == {1, 3}
     assert json.loads(got[1].body)["total"] == 2 and got[3].body is None
-    again = download_snapshots(spark, wh, feeds, dt.date(2026, 3, 2), timeout=2, retries=0)
-    assert again.count() == 2 and wh.read(spark, "snapshots").count() == 2
+    os.rename(f"{scratch}/a.json", f"{scratch}/gone.json")
+    again = {r.source_id: r for r in download_snapshots(
+        spark, wh, feeds, dt.date(2026, 3, 2), timeout=2, retries=0).collect()}
+    # The failed download is reported and leaves the earlier snapshot as it was.
+    assert again[1].error and again[1].body == got[1].body and again[1].payload_id == got[1].payload_id
+    assert wh.read(spark, "snapshots").count() == 1
 
 
 def test_hashes_verify_against_record_passwords(spark, data_dir):

@@ -1,6 +1,7 @@
 """Sinks read back exactly: CSV export, snapshots, summary files."""
 
 import datetime as dt
+import glob
 import json
 
 from pyspark.sql import functions as F
@@ -42,6 +43,29 @@ def test_csv_round_trip(spark, scratch):
     assert csv_export.read_csv_cells(spark, wh.exports, width).count() == len(got)
 
 
+def test_csv_keeps_an_empty_key_and_many_columns(spark, scratch):
+    recs = [{"": "nameless", "a": 1}, {f"k{i:05d}": i for i in range(300)}]
+    cells, width = export_flat_csv(spark, Warehouse(scratch), D.current_deliveries(
+        _payloads(spark, [json.dumps({"users": recs})])))
+    assert width == 302
+    got = {(r.pos, r.path): r.cell for r in csv_export.read_csv_cells(spark, f"{scratch}/exports", width).collect()}
+    assert got == {(r.pos, r.path): r.cell for r in cells.collect()}
+    assert got[(0, "")] == "nameless" and got[(1, "")] == "" and got[(1, "k00299")] == "299"
+
+
+def test_csv_parts_join_to_one_file(spark, scratch):
+    p = _payloads(spark, [json.dumps({"users": [{"v": i} for i in range(500)]})])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        export_flat_csv(spark, Warehouse(scratch), D.current_deliveries(p))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(glob.glob(f"{scratch}/exports/load_date=*/part-*"))
+    joined = "".join(open(f, encoding="utf-8").read() for f in parts)
+    assert len(parts) > 1
+    assert joined.splitlines() == ["payload_id,pos,v"] + [f"1,{i},{i}" for i in range(500)]
+
+
 def test_snapshot_keeps_latest_fetch_and_replaces(spark, scratch):
     rows = [(1, 7, dt.date(2026, 1, 1), dt.datetime(2026, 1, 1, 9), 200, "x", "first"),
             (2, 7, dt.date(2026, 1, 1), dt.datetime(2026, 1, 1, 11), 503, "x", None),
@@ -62,6 +86,8 @@ def test_summary_file_round_trip(spark, scratch):
     lines = spark.createDataFrame([(1, "registers"), (2, "3"), (3, ""), (4, "a, b")], "line_no int, line string")
     target = write_summary(lines, scratch, dt.date(2026, 7, 1))
     assert target.endswith("summary_2026-07-01.csv")
+    with open(target, encoding="utf-8") as written:
+        assert written.read() == "registers\n3\n\na, b\n"
     back = read_summary(spark, target, "summary_2026-07-01.csv").orderBy("line_no").collect()
     assert [(r.line_no, r.line) for r in back] == [(1, "registers"), (2, "3"), (3, ""), (4, "a, b")]
     write_summary(lines.where("line_no < 3"), scratch, dt.date(2026, 7, 1))

@@ -2,11 +2,14 @@
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from userfeed.operators import deliveries as D
-from userfeed.plans.daily import land_snapshot, run_daily
+from userfeed.plans.backfill import backfill_history
+from userfeed.plans.daily import archive_summary, land_snapshot, run_daily
+from userfeed.plans.loading import append_users, current_records, load_date_rows, stamp_load_date
 from userfeed.schema import PAYLOADS_SCHEMA, USERS_SCHEMA
 from userfeed.sinks.storage import Warehouse
 from userfeed.streaming import deliveries as S
@@ -78,8 +81,60 @@ def test_incremental_ingest_counts_history_plus_accepted(spark, scratch):
     cube = S.ingest_incremental(spark, stream(spark, inbox), wh, hist, cost=4)
     total = cube.agg(F.sum("Total")).first()[0]
     assert total == 1 + 7
-    ids = sorted(r.id for r in spark.read.parquet(wh.path("ingest_users")).collect())
-    assert ids == list(range(8, 15))
+    ids = sorted(r.id for r in wh.read(spark, "users").collect())
+    assert ids == list(range(7, 15))
+    # A daily load of a date replaces what was ingested for it, and keeps the rest.
+    load_date_rows(spark, wh, spark.createDataFrame(ROWS, PAYLOADS_SCHEMA), hist, dt.date(2026, 1, 1), cost=4)
+    dates = [str(r.date_insertion) for r in wh.read(spark, "users").orderBy("date_insertion").collect()]
+    assert dates == ["2025-12-31", "2026-01-01", "2026-01-02"]
+
+
+def test_half_written_states_are_written_again(spark, scratch):
+    inbox = f"{scratch}/inbox"
+    wh = Warehouse(f"{scratch}/wh")
+    # Folders as a job leaves them that was stopped during its first write.
+    for name in ("users", "summary", "ingest_base_cube", "ingest_base_id", "backfill_progress"):
+        os.makedirs(f"{wh.path(name)}/_temporary/0")
+    hist = spark.createDataFrame([(4, 1, dt.date(2025, 12, 31))], "id long, users_id int, date_insertion date")
+    hist = spark.createDataFrame([], USERS_SCHEMA).unionByName(hist, allowMissingColumns=True)
+    archive = spark.createDataFrame([(1, "old", dt.date(2025, 1, 1))], "id long, registers string, date_insert date")
+    write_inbox(spark, inbox, ROWS[:1], 0)
+    cube = S.ingest_incremental(spark, stream(spark, inbox), wh, hist, cost=4)
+    assert cube.agg(F.sum("Total")).first()[0] == 3
+    lines = archive_summary(spark, wh, wh.read(spark, "users"), archive, dt.date(2026, 1, 1))
+    assert lines.where("id = 3").first().registers == "3"
+    assert wh.read(spark, "summary").where("registers = 'old'").count() == 1
+    done = backfill_history(spark, wh, spark.createDataFrame(ROWS, PAYLOADS_SCHEMA), cost=4)
+    assert done.count() == 2
+
+
+def test_corrected_rerun_leaves_nothing_of_the_bad_run(spark, scratch):
+    wh = Warehouse(scratch)
+    hist = spark.createDataFrame([], USERS_SCHEMA)
+    archive = spark.createDataFrame([], "id long, registers string, date_insert date")
+    day = dt.date(2026, 1, 1)
+
+    def run(*bodies):
+        rows = [(i, i, day, dt.datetime(2026, 1, 1, 8), 200, "json", b) for i, b in enumerate(bodies)]
+        run_daily(spark, wh, spark.createDataFrame(rows, PAYLOADS_SCHEMA), hist, archive, day, cost=4)
+        return [spark.read.parquet(wh.quarantine).count(), spark.read.parquet(wh.path("export_skipped")).count(),
+                len(spark.read.text(wh.exports).where("value <> ''").collect()), wh.read(spark, "users").count()]
+
+    assert run(body(2, ["x"]), "{broken") == [2, 1, 3, 2]
+    assert run(body(1), body(2)) == [0, 0, 4, 3]
+    assert run("{broken", "[]") == [2, 2, 0, 0]
+
+
+def test_append_keeps_every_row_and_dates_it(spark, scratch):
+    hist = spark.createDataFrame([(4, 0, dt.date(2026, 1, 1))], "id long, users_id int, date_insertion date")
+    hist = spark.createDataFrame([], USERS_SCHEMA).unionByName(hist, allowMissingColumns=True)
+    payloads = spark.createDataFrame(ROWS, PAYLOADS_SCHEMA)
+    wh = Warehouse(scratch)
+    append_users(spark, wh, payloads, hist, cost=4)
+    twice = append_users(spark, wh, payloads, hist, cost=4).orderBy("id").collect()
+    assert [(r.id, r.users_id, r.date_insertion.day) for r in twice] == [
+        (4, 0, 1), (5, 0, 1), (6, 0, 2), (7, 0, 1), (8, 0, 2)]
+    assert {(r.pos, r.date_text) for r in stamp_load_date(current_records(payloads)).collect()} >= {(0, "2026-01-02")}
 
 
 def test_daily_rerun_replaces_outputs(spark, scratch):
@@ -93,15 +148,13 @@ def test_daily_rerun_replaces_outputs(spark, scratch):
     # The current delivery of feed 1 on that day is the late re-fetch with one record.
     assert [r[1] for r in first[:3]] == ["registers", "1", ""]
     assert first[0][0] == 2
-    users = spark.read.parquet(wh.users)
+    users = wh.read(spark, "users")
     assert users.count() == 1
     assert users.where(F.col("users_password").startswith("$2a$04$")).count() == 1
     assert spark.read.parquet(wh.summary).where("date_insert = '2026-01-01'").count() == len(first)
 
 
 def test_empty_run_date_clears_its_rows(spark, scratch):
-    from userfeed.plans.loading import load_date_rows
-
     wh = Warehouse(scratch)
     hist = spark.createDataFrame([], USERS_SCHEMA).unionByName(
         spark.createDataFrame([(5, 1, dt.date(2026, 1, 3)), (6, 2, dt.date(2026, 1, 4))],
@@ -137,8 +190,6 @@ def test_run_daily_on_stored_tables_matches_its_definition(spark, data_dir, scra
 
 
 def test_backfill_resumes_after_the_completed_dates(spark, scratch):
-    from userfeed.plans.backfill import backfill_history
-
     wh = Warehouse(scratch)
     p = spark.createDataFrame(ROWS, PAYLOADS_SCHEMA)
     first = backfill_history(spark, wh, p.where("load_date = '2026-01-01'"), dates_per_job=1, cost=4)
@@ -146,7 +197,7 @@ def test_backfill_resumes_after_the_completed_dates(spark, scratch):
     done = backfill_history(spark, wh, p, dates_per_job=1, cost=4)
     got = {r.load_date.day: (r.deliveries, r.bad_envelopes, r.loaded, r.rejected) for r in done.collect()}
     assert got == {1: (2, 1, 1, 0), 2: (2, 1, 1, 1)}
-    users = wh.read(spark, "users").orderBy("id").collect()
+    users = wh.read(spark, "rebuilt_users").orderBy("id").collect()
     assert [r.id for r in users] == [1, 2]
     assert [r.date_insertion.day for r in users] == [1, 2]
     assert all(r.users_password.startswith("$2a$04$") for r in users)

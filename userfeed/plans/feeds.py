@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from userfeed.operators import deliveries as D
 from userfeed.operators.keys import max_id
-from userfeed.plans.daily import land_snapshot
+from userfeed.plans.daily import SNAPSHOT_COLUMNS
 from userfeed.plans.loading import DEFAULT_RUN_DATE, as_date
-from userfeed.sinks.storage import Warehouse, path_exists
+from userfeed.sinks.storage import Warehouse, path_exists, replace_partitions
 from userfeed.sources.fetch import fetch_payloads
 from userfeed.sources.tables import read_table
 
@@ -25,10 +25,12 @@ def fetched_feeds(spark: SparkSession, root: str, timeout: float = 5.0, retries:
 
 def download_snapshots(spark: SparkSession, wh: Warehouse, feeds: DataFrame, run_date,
                        timeout: float = 5.0, retries: int = 2) -> DataFrame:
-    """Fetch every enabled feed once for ``run_date`` and land the responses as its snapshots.
+    """Fetch every enabled feed once for ``run_date`` and land the good responses as its snapshots.
 
-    Each response gets a new payload_id after the largest landed one; a
-    second download of the same date replaces the first.
+    Each response gets a new payload_id after the largest landed one and
+    replaces the feed's earlier snapshot of the date. A failed download leaves
+    that snapshot alone and is recorded in ``fetches/`` only. Returns one row
+    per enabled feed: its landed snapshot, if any, and how this fetch went.
     """
     run_date = as_date(run_date)
     enabled = feeds.where(F.col("enabled")).select("source_id", "url")
@@ -42,8 +44,13 @@ def download_snapshots(spark: SparkSession, wh: Warehouse, feeds: DataFrame, run
     numbered = got.withColumn(
         "payload_id", (F.lit(start) + F.row_number().over(Window.orderBy("source_id"))).cast("long")
     ).withColumn("load_date", F.lit(run_date))
-    landed = land_snapshot(spark, wh, numbered, run_date)
-    return landed.join(numbered.select("payload_id", "http_status", "error", "attempts"), "payload_id")
+    fresh = numbered.where(F.col("error").isNull() & F.col("body").isNotNull()).select(*SNAPSHOT_COLUMNS)
+    if path_exists(spark, wh.snapshots):
+        landed = wh.read(spark, "snapshots").where(F.col("load_date") == F.lit(run_date))
+        fresh = fresh.unionByName(landed.join(fresh, "source_id", "left_anti").select(*SNAPSHOT_COLUMNS))
+    replace_partitions(fresh, wh.snapshots, "load_date")
+    now = wh.read(spark, "snapshots").where(F.col("load_date") == F.lit(run_date)).select(*SNAPSHOT_COLUMNS)
+    return got.select("source_id", "http_status", "error", "attempts").join(now, "source_id", "left")
 
 
 def snapshots_downloaded(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:

@@ -2,13 +2,15 @@
 
 A load takes the accepted records of the current deliveries, projects the
 52 typed columns, gives them dense ids continuing the table's, hashes the
-passwords as the last step (so the clear text never reaches a shuffle or a
-file) and replaces the load dates' partitions of the users table.
+passwords as the last step (no table or export ever holds the clear text;
+shuffle files do until then, so the recommended session encrypts them) and
+replaces the load dates' partitions of the users table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from userfeed.operators import deliveries as D
 from userfeed.operators.keys import assign_ids, max_id
 from userfeed.operators.records import project_users
 from userfeed.schema import USERS_COLUMNS
-from userfeed.sinks.storage import Warehouse, append_partitions, replace_partition, replace_partitions, seed_table
+from userfeed.sinks.storage import Warehouse, replace_partition, replace_partitions
 from userfeed.sources.tables import read_table
 
 DEFAULT_RUN_DATE = dt.date(2026, 3, 2)
@@ -71,8 +73,8 @@ def hashed_passwords(accepted: DataFrame, cost: int = 10) -> DataFrame:
 
 
 def users_table(spark: SparkSession, wh: Warehouse, history: DataFrame) -> DataFrame:
-    """The warehouse users table, seeded from ``history`` on first use."""
-    seed_table(history.select(*USERS_COLUMNS), wh.users, "date_insertion")
+    """The users table: ``history`` where it is stored, plus the rows the warehouse has loaded."""
+    wh.history = history
     return wh.read(spark, "users").select(*USERS_COLUMNS)
 
 
@@ -94,22 +96,25 @@ def load_date_rows(spark: SparkSession, wh: Warehouse, payloads: DataFrame, hist
         # The date's parsed deliveries feed both the quarantine and the load.
         env = D.with_envelope(D.current_deliveries(day)).persist(StorageLevel.MEMORY_AND_DISK)
     records = D.unnest_records(env, keep=RECORD_KEYS)
-    write_quarantine(wh, records, env)
+    write_quarantine(wh, records, env, run_date)
     rows = typed_rows(D.accepted_records(records), start, run_date=run_date, cost=cost)
-    replace_partition(rows, wh.users, "date_insertion", run_date.isoformat())
+    wh.replace_users(rows, run_date.isoformat())
     if own:
         env.unpersist()
     return wh.read(spark, "users").where(F.col("date_insertion") == F.lit(run_date)).select(*USERS_COLUMNS)
 
 
 def write_quarantine(wh: Warehouse, records: DataFrame, enveloped: DataFrame, run_date=None) -> None:
-    """Store rejected deliveries and records, with raw content, under the load date."""
-    env = enveloped
-    if run_date is not None:
-        env = env.where(F.col("load_date") == F.lit(as_date(run_date)))
-    q = D.quarantine(env, records)
-    dates = env.select("payload_id", "load_date")
-    replace_partitions(q.join(dates, "payload_id"), wh.quarantine, "load_date")
+    """Store rejected deliveries and records, with raw content, under the load date.
+
+    With ``run_date`` the deliveries are that date's, and its earlier
+    quarantine goes even when nothing is rejected now.
+    """
+    rejected = D.quarantine(enveloped, records).join(enveloped.select("payload_id", "load_date"), "payload_id")
+    if run_date is None:
+        replace_partitions(rejected, wh.quarantine, "load_date")
+    else:
+        replace_partition(rejected, wh.quarantine, "load_date", as_date(run_date).isoformat())
 
 
 def append_users(spark: SparkSession, wh: Warehouse, payloads: DataFrame, history: DataFrame,
@@ -122,7 +127,7 @@ def append_users(spark: SparkSession, wh: Warehouse, payloads: DataFrame, histor
     table = users_table(spark, wh, history)
     start = max_id(table)
     rows = typed_rows(D.accepted_records(current_records(payloads)), start, cost=cost)
-    append_partitions(rows, wh.users, "date_insertion")
+    wh.add_users(rows, f"append-{uuid.uuid4().hex}")
     return wh.read(spark, "users").select(*USERS_COLUMNS)
 
 

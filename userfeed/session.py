@@ -12,6 +12,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Records are shuffled before their passwords are hashed.
+    "spark.io.encryption.enabled": "true",
     # Exact streaming deduplication keeps one key per delivery; RocksDB keeps
     # that state on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -15,6 +18,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ever finished; a job stopped half-way leaves no ``_SUCCESS`` marker."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def complete_partitions(spark: SparkSession, path: str, partition: str) -> list[str]:
+    """Values of ``partition`` whose folder under ``path`` was replaced as a whole (a calendar-sized list)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{partition}=*/_SUCCESS")
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return sorted(f.getPath().getParent().getName().split("=", 1)[1] for f in found or [])
+
+
 def balanced(df: DataFrame, partition: str) -> DataFrame:
     """Group rows by ``partition`` for writing, a few files per value.
 
@@ -42,7 +58,7 @@ def replace_partition(df: DataFrame, path: str, partition: str, value) -> None:
     exactly ``df``'s rows, none at all when ``df`` is empty.
     """
     target = f"{path.rstrip('/')}/{partition}={value}"
-    df.drop(partition).write.mode("overwrite").parquet(target)
+    df.drop(partition).hint("rebalance").write.mode("overwrite").parquet(target)
 
 
 def append_partitions(df: DataFrame, path: str, partition: str) -> None:
@@ -51,10 +67,18 @@ def append_partitions(df: DataFrame, path: str, partition: str) -> None:
 
 
 def seed_table(df: DataFrame, path: str, partition: str) -> bool:
-    """Create the table at ``path`` from ``df`` unless it exists; True when it was created."""
-    if path_exists(df.sparkSession, path):
+    """Create the table at ``path`` from ``df`` unless it is complete; True when it was created.
+
+    A copy that was stopped half-way is written again.
+    """
+    if is_complete(df.sparkSession, path):
         return False
-    balanced(df, partition).write.mode("errorifexists").partitionBy(partition).parquet(path)
+    (
+        balanced(df, partition).write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(partition)
+        .parquet(path)
+    )
     return True
 
 
@@ -64,13 +88,18 @@ class Warehouse:
     snapshots/    raw payloads, one per feed and load date, by load_date
     quarantine/   rejected deliveries and records, by load_date
     exports/      flat CSV per load date
-    users/        the users table, by date_insertion
+    users/        rows loaded into the users table, by date_insertion and load
     summaries/    summary_<date>.csv text files
     summary/      the summary table, by date_insert
+
+    The users table is ``history``, read where it is stored, plus the loaded
+    rows; no load copies it. A date that a daily load has replaced hides the
+    history's rows of that date.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, history: DataFrame | None = None):
         self.root = root.rstrip("/")
+        self.history = history
 
     @classmethod
     def in_session(cls, spark: SparkSession, name: str = "userfeed") -> "Warehouse":
@@ -113,16 +142,54 @@ class Warehouse:
     def summary(self) -> str:
         return self.path("summary")
 
-    @property
-    def checkpoints(self) -> str:
-        return self.path("_checkpoints")
+    def replace_users(self, rows: DataFrame, date: str) -> None:
+        """Make ``rows`` the users table's only rows of ``date``, whatever was loaded or stored for it before."""
+        (
+            rows.drop("date_insertion").withColumn("load", F.lit("daily"))
+            .hint("rebalance")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("load")
+            .parquet(f"{self.users}/date_insertion={date}")
+        )
+
+    def add_users(self, rows: DataFrame, load: str) -> None:
+        """Add ``rows`` to the users table under the name ``load``; repeating a load replaces its own rows."""
+        named = rows.withColumn("load", F.lit(load)).hint("rebalance", "date_insertion")
+        (
+            named.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date_insertion", "load")
+            .parquet(self.users)
+        )
+
+    def loaded_users(self, spark: SparkSession) -> DataFrame:
+        """Rows loaded into the users table, with the name of their ``load``."""
+        from userfeed.schema import USERS_SCHEMA
+
+        schema = T.StructType([*USERS_SCHEMA.fields, T.StructField("load", T.StringType())])
+        if not path_exists(spark, self.users):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.users)
+
+    def _users(self, spark: SparkSession) -> DataFrame:
+        loaded = self.loaded_users(spark).drop("load")
+        if self.history is None:
+            return loaded
+        kept = self.history.select(*loaded.columns)
+        replaced = complete_partitions(spark, self.users, "date_insertion")
+        if replaced:
+            kept = kept.where(~F.col("date_insertion").isin([dt.date.fromisoformat(d) for d in replaced]))
+        return kept.unionByName(loaded)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Table ``name`` with its fixed schema, so an empty table reads as zero rows."""
         from userfeed.schema import SUMMARY_SCHEMA, USERS_SCHEMA
 
+        if name == "users":
+            return self._users(spark)
         schemas = {
-            "users": USERS_SCHEMA,
+            "rebuilt_users": USERS_SCHEMA,
             "summary": SUMMARY_SCHEMA,
             "snapshots": "source_id long, payload_id long, fetched_at timestamp_ntz, body string, load_date date",
         }

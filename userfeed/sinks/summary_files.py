@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +20,24 @@ def write_summary(lines: DataFrame, folder: str, run_date: dt.date) -> str:
     """Write ``(line_no, line)`` as the single text file of ``run_date``, replacing an earlier one.
 
     The summary is report-sized, so it is written by one task in line order;
-    every line ends with a line feed. Returns the file's folder.
+    every line ends with a line feed. The finished file takes its name in one
+    rename, so a stopped job leaves an earlier summary whole. Returns its path.
     """
     target = f"{folder.rstrip('/')}/{summary_file_name(run_date)}"
-    (
-        lines.repartition(1)
-        .sortWithinPartitions("line_no")
-        .select("line")
-        .write.mode("overwrite")
-        .text(target)
-    )
+    staging = f"{folder.rstrip('/')}/_writing-{uuid.uuid4().hex}"
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(staging)
+    spark = lines.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs_package = jvm.org.apache.hadoop.fs
+    source = fs_package.Path(staging)
+    fs = source.getFileSystem(conf)
+    part = fs.globStatus(fs_package.Path(f"{staging}/part-*"))[0].getPath()
+    options = spark.sparkContext._gateway.new_array(fs_package.Options.Rename, 1)
+    options[0] = fs_package.Options.Rename.OVERWRITE
+    final = fs.makeQualified(fs_package.Path(target))
+    fs_package.FileContext.getFileContext(final.toUri(), conf).rename(part, final, options)
+    fs.delete(source, True)
     return target
 
 
