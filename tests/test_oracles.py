@@ -3,6 +3,7 @@
 import pytest
 
 from helpers import columns_of_duck, duck, rows_of_duck, rows_of_spark
+from userfeed.plans import history_checks as H
 from userfeed.plans import summaries as S
 from userfeed.plans import users_table as U
 
@@ -26,6 +27,8 @@ CASES = [
     (U.consistency_check, U.CONSISTENCY_CHECK_SQL),
     (U.gender_values, U.GENDER_VALUES_SQL),
     (U.city_variants, U.CITY_VARIANTS_SQL),
+    (H.repeats_removed, H.REPEATS_REMOVED_SQL),
+    (H.daily_reports, H.DAILY_REPORTS_SQL),
     (S.summary_file_lines, S.SUMMARY_FILE_LINES_SQL),
     (S.archive_sections, S.ARCHIVE_SECTIONS_SQL),
 ]
