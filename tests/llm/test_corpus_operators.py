@@ -90,7 +90,33 @@ def test_edited_texts_and_fingerprints(spark, docs, texts, scratch):
     value = [int(r["fingerprint"], 16) for r in rows]
     for r, v in zip(rows, value):
         if r["doc_id"] % 50 == 0:
-            assert r["n_near"] == sum((v ^ w).bit_count() <= 6 for w in value) - 1
+            assert r["n_near"] == sum((v ^ w).bit_count() <= 20 for w in value) - 1
+
+
+@pytest.mark.parametrize("radius", [3, 6, 20])
+def test_near_fingerprints_are_all_found(spark, radius):
+    rng = np.random.default_rng(4)
+    base = [int.from_bytes(rng.bytes(16), "big") for _ in range(5)]
+    value = [b ^ sum(1 << int(i) for i in rng.choice(128, n, replace=False)) for b in base for n in range(24) for _ in range(3)]
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    prints = spark.createDataFrame([(i, signed(v >> 64), signed(v & (1 << 64) - 1)) for i, v in enumerate(value)],
+                                   "doc_id long, high long, low long")
+    found = dict(map(tuple, fingerprints.near_counts(prints, prints, radius).collect()))
+    assert found == {i: sum((v ^ w).bit_count() <= radius for w in value) - 1 for i, v in enumerate(value)}
+
+
+def test_near_copies_have_near_fingerprints(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(100):
+        words = [f"w{n}" for n in rng.integers(0, 5000, 150)]
+        rows.append((2 * i, " ".join(words)))
+        for at in (40, 80, 120):  # three of 150 words changed: a similarity of 0.81
+            words[at] = "changed"
+        rows.append((2 * i + 1, " ".join(words)))
+    prints = fingerprints.simhash(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"])
+    near = fingerprints.near_counts(prints, prints).where("n_near = 1").count()
+    assert near >= 190
 
 
 def test_targets_share_and_stop():

@@ -4,15 +4,14 @@ Terms are pairs of neighbouring words. Each term's hash votes on every bit of th
 the term's length as its weight: long words are rarer and say more. Sixteen-bit counters, four to a number, add up
 the votes for 1 of all bits in 32 sums, so a text's votes are an ordinary partial aggregate.
 
-Near fingerprints are found with permuted block tables: a fingerprint is cut into ``radius + 2`` blocks, two within
-``radius`` bits of each other agree on at least two of these, and there is one table for each pair of blocks, keyed
-by their bits.
+Near fingerprints are found with block tables: a fingerprint is cut into eight blocks with a table each. Two within
+``radius`` bits of each other are, in at least one block, within that block's share of the radius. A fingerprint is
+stored once per table, and the search looks up every block value within the share.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +25,9 @@ MOST_WEIGHT = 15
 CHUNK_TERMS = 32767 // MOST_WEIGHT
 LANES = 0x0001000100010001
 RANGE_ROWS = 4096
+#: Texts whose sets of five-word sequences have a Jaccard similarity of 0.8 or more mostly differ in fewer bits.
+RADIUS = 20
+BLOCK_BITS = 16
 
 
 def terms(text: Column) -> Column:
@@ -66,22 +68,41 @@ def distance(a: str, b: str) -> Column:
     return sum(F.bit_count(F.col(f"{a}.{h}").bitwiseXOR(F.col(f"{b}.{h}"))) for h in ("high", "low"))
 
 
-def near_counts(prints: DataFrame, queries: DataFrame, radius: int = 6, id_col: str = "doc_id") -> DataFrame:
+def block_shares(radius: int) -> list[int]:
+    """For each block, how many bits may differ there, so that no pair within ``radius`` exceeds all of them.
+
+    A block with a share of -1 needs no table.
+    """
+    blocks = BITS // BLOCK_BITS
+    each, more = divmod(radius + 1 - blocks, blocks)
+    return [each + (i < more) for i in range(blocks)]
+
+
+def near_counts(prints: DataFrame, queries: DataFrame, radius: int = RADIUS, id_col: str = "doc_id") -> DataFrame:
     """For each row of ``queries``, how many other rows of ``prints`` lie within ``radius`` bits.
 
     Both hold ``id_col``, high and low. Equal fingerprints are searched once and counted by their rows.
     """
-    bits = F.concat(*(F.lpad(F.conv(F.hex(h), 16, 2), 64, "0") for h in ("high", "low")))
-    n_blocks = radius + 2
-    cuts = [BITS * i // n_blocks for i in range(n_blocks + 1)]
-    tables = F.array(*(F.struct(F.lit(t).alias("table"), F.xxhash64(F.lit(t), *(F.substring("bits", cuts[i] + 1, cuts[i + 1] - cuts[i]) for i in pair)).alias("key"))
-                       for t, pair in enumerate(combinations(range(n_blocks), 2))))
-    keyed = lambda df: df.withColumn("bits", bits).select("*", F.inline(tables)).drop("bits")
+    shares = block_shares(radius)
+    size = 1 << BLOCK_BITS
+    places = [(table, half, shift) for table, (half, shift) in enumerate(
+        (half, shift) for half in ("high", "low") for shift in range(0, 64, BLOCK_BITS)) if shares[table] >= 0]
+    block = lambda number, shift: F.shiftrightunsigned(number, shift).bitwiseAND(F.lit(size - 1))
+    stored = F.array(*(block(F.col(half), shift) + table * size for table, half, shift in places))
+
+    def looked_up(table: int, half: str, shift: int) -> Column:
+        changes = F.lit([change for change in range(size) if change.bit_count() <= shares[table]])
+        return F.transform(changes, lambda change: block(F.col(half), shift).bitwiseXOR(change) + table * size)
+
     copies = prints.groupBy("high", "low").agg(F.count("*").alias("copies"))
     asked = queries.select("high", "low").distinct()
-    found = keyed(asked).select("table", "key", F.struct("high", "low").alias("q")).join(
-        keyed(copies).select("table", "key", F.struct("high", "low").alias("p"), "copies"), ["table", "key"]
-    ).where(distance("q", "p") <= radius).groupBy("q", "p").agg(F.first("copies").alias("copies"))
+    tables = copies.select(F.explode(stored).alias("key"), F.struct("high", "low").alias("p"), "copies")
+    lookups = asked.select(F.explode(F.flatten(F.array(*(looked_up(*place) for place in places)))).alias("key"),
+                           F.struct("high", "low").alias("q"))
+    # A pair may meet in several tables; it counts in the first.
+    first = F.coalesce(*(F.when(F.bit_count(block(F.col(f"q.{half}").bitwiseXOR(F.col(f"p.{half}")), shift)) <= shares[table], table)
+                         for table, half, shift in places))
+    found = lookups.join(tables, "key").where((distance("q", "p") <= radius) & (first == F.shiftright("key", BLOCK_BITS)))
     counts = found.groupBy("q").agg((F.sum("copies") - 1).alias("n_near")).select("q.*", "n_near")
     return queries.join(counts, ["high", "low"]).select(id_col, "n_near")
 
