@@ -49,6 +49,24 @@ def test_repeats_match_their_definition(docs, texts, monkeypatch):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_common_line_is_shared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "ANCHOR_PASSAGES", 20)
+    rng = np.random.default_rng(8)
+    word = lambda n: "".join(rng.choice(list("abcdefgh"), n))
+    texts = [word(60) + line + word(60) for line in ("a line that many documents share..", "and one that is longer than a string of fifty bytes is")
+             for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scanned, deal = [], repeats._spread_crowded
+    monkeypatch.setattr(repeats, "_spread_crowded", lambda *a: scanned.append(deal(*a)) or scanned[-1])
+    found = {r["doc_id"]: r["n_removed"] for r in repeats.remove_repeats(docs).collect()}
+    assert max(r["count"] for r in scanned[0].select("key", "passage").distinct().groupBy("key").count().collect()) <= 20
+    seen = set()
+    for i, text in enumerate(texts):
+        strings = [text[j:j + 50] for j in range(len(text) - 49)]
+        assert found[i] == len({k for j, s in enumerate(strings) if s in seen for k in range(j, j + 50)})
+        seen.update(strings)
+
+
 @pytest.mark.parametrize("block", [3000, 3])
 def test_near_copies_match_all_pairs(docs, texts, monkeypatch, block):
     monkeypatch.setattr(similar, "BLOCK_ROWS", block)

@@ -7,7 +7,9 @@ the same wherever the string occurs, and neighbouring strings mostly share their
 1. anchors that only one document has are dropped, and with them most of the text;
 2. each remaining anchor brings the passage of strings around it; a passage that an earlier document holds letter by
    letter is settled by an ordinary aggregate, however many documents hold it;
-3. the distinct passages, dealt by anchor and in document order, form batches. A batch gets a suffix array of its
+3. an anchor with very many different passages, such as one in a common line, has them cut into their strings, dealt
+   by string, so that no task holds them all;
+4. the distinct passages, dealt by anchor and in document order, form batches. A batch gets a suffix array of its
    strings, is merge-scanned against the arrays of earlier batches, and joins them; arrays of about equal size merge,
    so there are never more than a logarithmic number of them.
 """
@@ -27,6 +29,8 @@ from userfeed.sources.tables import read_table
 LENGTH = 50
 GRAM = 16
 PART_PASSAGES = 60_000
+#: An anchor with more distinct passages than this is shared by many tasks.
+ANCHOR_PASSAGES = 5_000
 BLOCK_BYTES = 1 << 19
 _ODD = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -152,8 +156,24 @@ def _passages(texts: DataFrame, told: DataFrame, length: int) -> DataFrame:
     return saved(texts.join(told, "doc_id").mapInPandas(cut, "doc_id long, key long, passage binary, places array<long>"))
 
 
+def _spread_crowded(found: DataFrame, length: int) -> DataFrame:
+    """``found``, with the passages of crowded anchors cut into their strings, each a passage with its own hash as key."""
+    crowded = lambda rows: cut_lineage(rows.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > ANCHOR_PASSAGES).select("key"))
+    # Frequent anchors mostly have few distinct passages; only those that have many are cut.
+    frequent = crowded(found.select("key"))
+    keys = crowded(found.join(F.broadcast(frequent), "key", "left_semi").select("key", F.xxhash64("passage").alias("name")).distinct())
+    if keys.isEmpty():
+        return found
+    strings = found.join(F.broadcast(keys), "key", "left_semi").select(
+        "doc_id", "passage", "places", F.explode(F.sequence(F.lit(0), F.octet_length("passage") - length)).alias("at")).select(
+        "doc_id", F.substring("passage", F.col("at") + 1, F.lit(length)).alias("passage"),
+        F.transform("places", lambda place: place + F.col("at")).alias("places"))
+    return found.join(F.broadcast(keys), "key", "left_anti").unionByName(strings.withColumn("key", F.xxhash64("passage")))
+
+
 def _passage_spans(found: DataFrame, length: int) -> DataFrame:
     """doc_id with starts and ends of what smaller documents hold of its passages."""
+    found = _spread_crowded(found, length)
     name = F.xxhash64("passage").alias("name")
     distinct = found.groupBy("key", "passage").agg(F.min("doc_id").alias("doc_id"))
     parts = max(1, -(-found.count() // PART_PASSAGES))
