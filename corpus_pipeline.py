@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userfeed.llm.language import UNKNOWN, identify, train
+from userfeed.llm.lineage import cut_lineage, saved
 from userfeed.llm.mixing import mix_sources
 from userfeed.llm.pieces import encode_pieces, load_vocabulary
 from userfeed.llm.secret_scan import redact_secrets
@@ -22,6 +23,11 @@ from userfeed.session import checkpoint_root
 from userfeed.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, which tells rows apart whose ids are null or repeated; written, so that all readings agree."""
+    return saved(docs.withColumn("row", F.monotonically_increasing_id()))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters or between two languages go."""
     named = identify(docs, train(docs))
@@ -30,8 +36,12 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near copies, and every document without one."""
-    copies = similar_documents(docs).where("class_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    alike = similar_documents(rows, id_col="row").where("n_links > 0").select(F.col("doc_id").alias("row"), "class_id")
+    alike = cut_lineage(alike.join(rows.select("row", "doc_id"), "row"))
+    first = alike.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    copies = alike.join(first, "class_id").where("row <> first.row").select("row")
+    return rows.join(copies, "row", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +51,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, each as often as it takes them."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
+    rows = numbered(docs)
+    copies = mix_sources(rows, keep=["row"]).where("copies > 0").select("row", "copies")
+    return rows.join(copies, "row").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
 
 
 def pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -98,16 +98,16 @@ def _draw_and_land(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", keep: Sequence[str] = ()) -> DataFrame:
     """How often each document goes into the mix.
 
     Returns doc_id, source, size (words in the text), source_size, target (words to take from the source), copies and
     taken (``copies * size``). Null texts have size 0; a null source is a source; repeated rows are drawn one by one;
-    reruns agree. The sources themselves, one row each, are the only thing gathered on the driver.
+    reruns agree. Columns named in ``keep`` are returned too. The sources themselves, one row each, are the only thing gathered on the driver.
     """
     sized = cut_lineage(docs.select(
         docs[id_col].alias("doc_id"), docs[source_col].alias("source"),
-        F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")))
+        F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"), *keep))
     sources = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     sizes = {r["source"]: r["size"] for r in sources}
     targets = source_targets(sizes, weights, share, most)
@@ -137,7 +137,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
         out = out.unionByName(more)
     copies = (F.col("whole") + F.col("chance")).cast("int")
     return out.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                      (copies * F.col("size")).alias("taken"))
+                      (copies * F.col("size")).alias("taken"), *keep)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
