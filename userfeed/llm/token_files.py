@@ -43,7 +43,8 @@ class WordEncoder:
     """Encodes texts with a byte-level tokenizer, running it once per distinct word.
 
     Byte-level pre-tokenization always starts a new token at a single space between two other characters, so the
-    ids of a text are those of its pieces cut there. Pieces are remembered, up to ``MOST_WORDS`` of them, after
+    ids of a text are those of its pieces cut there. Texts that hold the string of an added token, which has an id of
+    its own, are encoded whole. Pieces are remembered, up to ``MOST_WORDS`` of them, after
     which the memory starts afresh.
     """
 
@@ -52,7 +53,7 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # a special token's string in a text is ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = id_dtype(max(vocabulary.values()))
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -62,6 +63,8 @@ class WordEncoder:
 
     def _pieces(self, text: str) -> tuple[str, list[str]]:
         """The first piece, and the others without the space that each begins with."""
+        if any(token in text for token in self.added):
+            return text, []
         if _ODD_SPACE.search(text) or text.startswith(" ") or text.endswith(" "):
             first, *rest = _WORD_START.split(text)
             return first, [piece[1:] for piece in rest]
