@@ -11,10 +11,11 @@ Reports count rows, not people: repeated loads of a user all count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userfeed.functions.labels import age_band, classify_user_agent
+from userfeed.operators.ordering import number_rows
 from userfeed.schema import GENDER_DOMAIN
 
 GENDER = "users_gender"
@@ -140,15 +141,9 @@ def missing_categories(users: DataFrame, city: str = CITY, gender: str = GENDER)
 
 
 def order_report(city_report: DataFrame) -> DataFrame:
-    """City crosstab with ``position`` 1..n: city ascending by code point, NULL first.
-
-    The crosstab has one row per distinct city (report-sized), so a single
-    ordered window is cheap here.
-    """
-    w = Window.orderBy(F.col("city").asc_nulls_first())
-    return city_report.select(
-        F.row_number().over(w).alias("position"), "city", "male", "female", "other"
-    )
+    """City crosstab with ``position`` 1..n: city ascending by code point, NULL first."""
+    numbered = number_rows(city_report, [F.col("city").asc_nulls_first()], "position")
+    return numbered.select(F.col("position").cast("int").alias("position"), "city", "male", "female", "other")
 
 
 def report_consistency_check(users: DataFrame) -> DataFrame:
