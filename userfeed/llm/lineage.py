@@ -3,33 +3,30 @@
 from __future__ import annotations
 
 import gc
-import tempfile
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userfeed.session import checkpoint_root
+from userfeed.session import shared_folder
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's checkpoint folder.
 
-    A lost executor then costs no earlier work. Where neither the session nor the context names a folder, as in
-    a local session, a temporary one is set.
+    A lost executor then costs no earlier work.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(df.sparkSession) or tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, partition: str | None = None) -> DataFrame:
     """``df`` as a compressed table in the cluster's checkpoint folder, for results too wide for a checkpoint."""
     spark = df.sparkSession
-    root = checkpoint_root(spark) or tempfile.mkdtemp(prefix="checkpoints-")
-    path = f"{root.rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    path = f"{shared_folder(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path, partitionBy=partition)
     return spark.read.schema(df.schema).parquet(path)
 
 
