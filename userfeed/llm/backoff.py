@@ -5,8 +5,8 @@ discounts save goes to all other words, in proportion to their probability after
 the backoff weight makes the sum over all words exactly one. Below pairs stand single words with one added to every
 count, where one more count covers all unknown words. Each text is read after an end mark and ends with one.
 
-The model is a table, partitioned by order, with one row per n-gram: its log probability and its backoff weight as a
-context. Texts are packed into slices of some megabytes. A slice asks the table once for each of its distinct n-grams,
+The model is a table, partitioned by order, with one row per n-gram: its discounted count and, as a context of longer
+ones, its total and backoff weight. Texts are packed into slices of some megabytes. A slice asks the table once for each of its distinct n-grams,
 and then evaluates its tokens recursively from the answers. So a frequent n-gram is looked up once per slice, however
 often it occurs, and no task or driver ever holds the model.
 
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userfeed.llm.lineage import saved
+from userfeed.session import shared_folder
 from userfeed.sources.tables import read_table
 
 ORDER = 3
@@ -38,7 +39,11 @@ _LOWER = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
 
 @dataclass(frozen=True)
 class Model:
-    """(order, gram, logp, backoff) for every n-gram, with the number of training tokens and of distinct ones."""
+    """The table of n-grams, with the number of training tokens and of distinct ones.
+
+    A row has the n-gram's order, its hash, and as logarithms its share, total and backoff weight. The share is the
+    discounted count, for single words already the probability. It is to be divided by the context's total.
+    """
 
     grams: DataFrame
     order: int
@@ -59,13 +64,13 @@ def text_slices(docs: DataFrame, keep: list[str], training: Column, text_col: st
     ``training`` says which texts the model may learn from; null counts as no.
     """
     rows = docs.select(F.struct(*keep).alias("kept"), docs[text_col].alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    schema = f"slice string, kept array<{rows.schema['kept'].dataType.simpleString()}>, training array<boolean>, words array<binary>, tokens binary, ends binary"
+    schema = f"slice long, kept array<{rows.schema['kept'].dataType.simpleString()}>, training array<boolean>, words array<binary>, tokens binary, ends binary"
 
     def packed(kept: list, training: list, texts: list[list[bytes]]) -> pd.DataFrame:
         tokens = [END, *(token for text in texts for token in text)]
         place = {word: i for i, word in enumerate(dict.fromkeys(tokens))}
         return pd.DataFrame({
-            "slice": [uuid.uuid4().hex], "kept": [kept], "training": [training], "words": [list(place)],
+            "slice": [uuid.uuid4().int >> 65], "kept": [kept], "training": [training], "words": [list(place)],
             "tokens": [np.fromiter(map(place.__getitem__, tokens), np.uint32, len(tokens)).tobytes()],
             "ends": [np.cumsum([len(t) for t in texts], dtype=np.int64).tobytes()]})
 
@@ -158,33 +163,34 @@ def train(slices: DataFrame, order: int = ORDER) -> Model:
 
     A context whose followers are all too frequent for a discount counts one occurrence more, which goes to the rest.
     """
-    counts = saved(count_grams(slices, order), partition="order")
+    counts = saved(count_grams(slices, order))
     sizes = counts.withColumn("r", F.least("n", F.lit(MOST_DISCOUNTED + 1))).groupBy("order", "r").agg(
         F.sum((F.col("n") == F.col("r")).cast("int")).alias("grams"), F.count("*").alias("all"), F.sum("n").alias("tokens")).collect()
     tokens = sum(s["tokens"] for s in sizes if s["order"] == 1)
     words = sum(s["all"] for s in sizes if s["order"] == 1)
     everything = tokens + words + 1
-    level = counts.where("order = 1").select("gram", F.log10((F.col("n") + 1) / everything).alias("logp"))
-    levels = []
+    path, none = f"{shared_folder(slices.sparkSession).rstrip('/')}/model-{uuid.uuid4().hex}", F.lit(0.0)
+    level = counts.where("order = 1").select("gram", ((F.col("n") + 1) / everything).alias("share"), F.lit(1.0).alias("of"))
     for n in range(2, order + 1):
-        kept = F.lit(discounts({s["r"]: s["grams"] for s in sizes if s["order"] == n}))
+        discount = F.lit(discounts({s["r"]: s["grams"] for s in sizes if s["order"] == n}))
         own = counts.where(F.col("order") == n).select(
             "gram", "context", "shorter", "n",
-            (F.col("n") * F.when(F.col("n") <= MOST_DISCOUNTED, F.get(kept, F.col("n").cast("int") - 1)).otherwise(1.0)).alias("kept"))
-        below = level.select(F.col("gram").alias("shorter"), F.pow(F.lit(10.0), "logp").alias("p_shorter"))
+            (F.col("n") * F.when(F.col("n") <= MOST_DISCOUNTED, F.get(discount, F.col("n").cast("int") - 1)).otherwise(1.0)).alias("share"))
+        below = level.select(F.col("gram").alias("shorter"), (F.col("share") / F.col("of")).alias("p_shorter"))
         contexts = own.join(below, "shorter").groupBy("context").agg(
             (F.sum("n") + F.when(F.min("n") > MOST_DISCOUNTED, 1).otherwise(0)).alias("total"),
-            F.sum("kept").alias("kept"), F.sum("p_shorter").alias("p_shorter"))
-        contexts = saved(contexts.select(
-            "context", "total", F.log10((1 - F.col("kept") / F.col("total")) / F.greatest(1 - F.col("p_shorter"), F.lit(1 / everything))).alias("backoff")))
-        levels.append(level.join(contexts.select(F.col("context").alias("gram"), "backoff"), "gram", "left").select(
-            F.lit(n - 1).alias("order"), "gram", "logp", F.coalesce("backoff", F.lit(0.0)).alias("backoff")))
-        level = own.join(contexts, "context").select("gram", F.log10(F.col("kept") / F.col("total")).alias("logp"))
-    levels.append(level.select(F.lit(order).alias("order"), "gram", "logp", F.lit(0.0).alias("backoff")))
-    grams = levels[0]
-    for more in levels[1:]:
-        grams = grams.unionByName(more)
-    return Model(saved(grams, partition="order"), order, tokens, words)
+            F.sum("share").alias("kept"), F.sum("p_shorter").alias("p_shorter"))
+        contexts = saved(contexts.select(F.col("context").alias("gram"), F.log10("total").alias("total"), F.log10(
+            (1 - F.col("kept") / F.col("total")) / F.greatest(1 - F.col("p_shorter"), F.lit(1 / everything))).alias("backoff")))
+        level.join(contexts, "gram", "left").select(
+            "gram", F.log10("share").alias("share"), F.coalesce("total", none).alias("total"), F.coalesce("backoff", none).alias("backoff")
+        ).write.parquet(f"{path}/order={n - 1}")
+        level = own
+        if n < order:
+            totals = contexts.select(F.col("gram").alias("context"), F.pow(F.lit(10.0), "total").alias("of"))
+            level = own.join(totals, "context").select("gram", "share", "of")
+    level.select("gram", F.log10("share").alias("share"), none.alias("total"), none.alias("backoff")).write.parquet(f"{path}/order={order}")
+    return Model(slices.sparkSession.read.parquet(path), order, tokens, words)
 
 
 def score(slices: DataFrame, model: Model) -> DataFrame:
@@ -207,27 +213,28 @@ def score(slices: DataFrame, model: Model) -> DataFrame:
         words, tokens, ends = _unpacked(row)
         grams, place = gram_hashes(words, tokens, ends, order)
         answers = answers.sort_values("gram")
-        known, logp, backoff = (answers[c].to_numpy() for c in ("gram", "logp", "backoff"))
-
-        def looked_up(n: int) -> tuple[np.ndarray, np.ndarray]:
-            asked = grams[n - 1].view(np.int64)
-            at = np.minimum(np.searchsorted(known, asked), max(len(known) - 1, 0))
-            return at, (known[at] == asked) & (place >= n - 2) if len(known) else np.zeros(len(asked), bool)
-
-        at, found = looked_up(1)
-        p = np.where(found, logp[at], unknown) if len(known) else np.full(len(tokens), unknown)
-        single, seen = p, found
+        # One row more, which no n-gram finds, stands for those that the model lacks.
+        known, share, total, backoff = (np.append(answers[c].to_numpy(), 0) for c in ("gram", "share", "total", "backoff"))
+
+        def looked_up(n: int) -> np.ndarray:
+            wanted = grams[n - 1].view(np.int64)
+            at = np.searchsorted(known[:-1], wanted)
+            return np.where((known[at] == wanted) & (at < len(known) - 1) & (place >= n - 2), at, len(known) - 1)
+
+        missing = len(known) - 1
+        at = looked_up(1)
+        single = p = np.where(at < missing, share[at], unknown)
+        seen = at < missing
         for n in range(2, order + 1):
-            weight = np.where(found, backoff[at], 0.0) if len(known) else np.zeros(len(tokens))
-            at, found = looked_up(n)
-            less = p + np.concatenate([[0.0], weight[:-1]])
-            p = np.where(found, logp[at] if len(known) else 0.0, np.where(place >= n - 2, less, p))
+            context = np.concatenate([[missing], at[:-1]])
+            at = looked_up(n)
+            p = np.where(at < missing, share[at] - total[context], np.where(place >= n - 2, p + backoff[context], p))
         starts = np.concatenate([[0], ends[:-1]])
         sums = [np.add.reduceat(v[1:], starts) for v in (seen.astype(np.int64), single, p)]
         return pd.DataFrame({"kept": list(row.kept), "n_tokens": ends - starts, "n_known": sums[0], "base_score": sums[1], "score": sums[2]})
 
-    asks = slices.select("slice", "words", "tokens", "ends").mapInPandas(asked, "gram long, slice string")
-    answers = asks.join(model.grams.select("gram", "logp", "backoff"), "gram")
+    asks = slices.select("slice", "words", "tokens", "ends").mapInPandas(asked, "gram long, slice long")
+    answers = asks.join(model.grams.drop("order"), "gram")
     kept = slices.schema["kept"].dataType.elementType
     return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInPandas(
         evaluated, f"kept {kept.simpleString()}, n_tokens long, n_known long, base_score double, score double").select(
