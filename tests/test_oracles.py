@@ -4,6 +4,7 @@ import pytest
 
 from helpers import columns_of_duck, duck, rows_of_duck, rows_of_spark
 from userfeed.plans import history_checks as H
+from userfeed.plans import profiles as P
 from userfeed.plans import summaries as S
 from userfeed.plans import users_table as U
 
@@ -31,6 +32,8 @@ CASES = [
     (H.daily_reports, H.DAILY_REPORTS_SQL),
     (S.summary_file_lines, S.SUMMARY_FILE_LINES_SQL),
     (S.archive_sections, S.ARCHIVE_SECTIONS_SQL),
+    (S.report_count_changes, S.REPORT_COUNT_CHANGES_SQL),
+    (P.stored_profile_versions, P.STORED_PROFILE_VERSIONS_SQL),
 ]
 
 

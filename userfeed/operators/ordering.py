@@ -1,8 +1,8 @@
-"""Row numbers and running sums over a whole table's order, without gathering the table in one task.
+"""Row numbers, running sums and neighbours over a whole table's order, without gathering the table in one task.
 
 The rows are sorted into ranges, one per task, and written once. A range's rows are then numbered or summed where
-they are, and every range adds the total of the ranges before it. Only those totals, one per range, meet in a
-single task.
+they are, and every range adds the total of the ranges before it. Only those totals and the ranges' first rows, one
+per range, meet in a single task.
 """
 
 from __future__ import annotations
@@ -46,3 +46,17 @@ def sums_before(df: DataFrame, value: str, order: list[Column | str], out: str)
     earlier = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     return ranged.select(
         *df.columns, (F.col("_start") + F.coalesce(F.sum(value).over(earlier), F.lit(0))).cast("long").alias(out))
+
+
+def with_following(df: DataFrame, order: list[Column | str], columns: list[str], following: str, number: str) -> DataFrame:
+    """Add ``following``, a struct of ``columns`` of the next row in ``order``, and ``number`` = 1, 2, ... in it.
+
+    The last row has none. A group of rows that are next to each other may lie in several ranges.
+    """
+    ranged, row = _in_ranges(df, order), F.struct(*columns)
+    firsts = ranged.where("_place = 0").select(F.col("_range").alias("_at"), row.alias("_first")).select(
+        F.lag("_at").over(Window.orderBy("_at")).alias("_range"), "_first")
+    later = F.lead(row).over(Window.partitionBy("_range").orderBy("_place"))
+    numbered = _with_start(ranged.withColumn("_later", later), F.count(F.lit(1))).join(F.broadcast(firsts), "_range", "left")
+    return numbered.select(*df.columns, F.coalesce("_later", "_first").alias(following),
+                           (F.col("_start") + F.col("_place") + 1).cast("long").alias(number))

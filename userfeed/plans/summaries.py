@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userfeed.operators.summary import archived_summary_sections
+from userfeed.operators.summary import archived_summary_sections, summary_trend
 from userfeed.sources.lines import scan_lines
 from userfeed.sources.tables import read_table
 
@@ -19,6 +19,11 @@ def archive_sections(spark: SparkSession, root: str) -> DataFrame:
     return archived_summary_sections(read_table(spark, root, "summary_archive"))
 
 
+def report_count_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every count of the archived summaries, with its change since the date before."""
+    return summary_trend(read_table(spark, root, "summary_archive"))
+
+
 # DuckDB SQL stating what the jobs above return; the tests compare each job with it.
 
 SUMMARY_FILE_LINES_SQL = """WITH parts AS (
@@ -39,3 +44,24 @@ SELECT id, date_insert,
     OVER (PARTITION BY date_insert ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS section,
   kind
 FROM k"""
+
+REPORT_COUNT_CHANGES_SQL = f"""WITH kinds AS ({ARCHIVE_SECTIONS_SQL}),
+last AS (
+  SELECT k.*, a.registers AS line FROM kinds k JOIN summary_archive a USING (id)
+  WHERE kind = 'row' AND k.id > (
+    SELECT max(id) FROM summary_archive s WHERE s.date_insert = k.date_insert AND s.registers = 'registers')),
+counts AS (
+  SELECT date_insert, id, section, '' AS label, 'registers' AS measure, line AS total FROM last
+  WHERE section = 'registers' AND regexp_full_match(line, '[0-9]{{1,18}}')
+  UNION ALL
+  SELECT date_insert, id, section, regexp_extract(line, '^(.*),[0-9]+$', 1, 's'), 'Total', regexp_extract(line, '[0-9]+$')
+  FROM last WHERE section LIKE '%,Total' AND regexp_full_match(line, '.*,[0-9]{{1,18}}', 's')
+  UNION ALL
+  SELECT date_insert, id, section, regexp_extract(line, '^(.*),[0-9]+,[0-9]+,[0-9]+$', 1, 's'), m,
+    string_split(line, ',')[i]
+  FROM last, (VALUES ('male', -3), ('female', -2), ('other', -1)) v(m, i)
+  WHERE section = 'city,male,female,other' AND regexp_full_match(line, '.*,[0-9]{{1,18}},[0-9]{{1,18}},[0-9]{{1,18}}', 's')),
+once AS (
+  SELECT date_insert, section, label, measure, arg_max(CAST(total AS BIGINT), id) AS total
+  FROM counts GROUP BY ALL)
+SELECT *, total - lag(total) OVER (PARTITION BY section, label, measure ORDER BY date_insert) AS change FROM once"""
