@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from userfeed.functions.json_text import cut_documents
 from userfeed.functions.json_values import as_text, is_object, json_kind
 from userfeed.operators.rows import compute_once
 from userfeed.schema import REQUIRED_PATHS
@@ -93,9 +94,27 @@ def parse_document(body: Column) -> Column:
     return F.when(single, F.try_variant_get(wrapped, "$.k", "variant"))
 
 
-def with_document(deliveries: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``doc``, the parsed body (NULL when it is not one valid JSON document)."""
-    return compute_once(deliveries, parse_document(F.col(body)).alias("doc"))
+def with_document(deliveries: DataFrame, body: str = "body", key: str = ENVELOPE_KEY) -> DataFrame:
+    """Add ``doc``, the parsed body (NULL when it is not one valid JSON document), and ``_pieces``.
+
+    A body that the parser refuses as a whole, as it does beyond some depth
+    or size, is cut and parsed in pieces. ``doc`` is then its frame with the
+    array ``key`` emptied, and ``_pieces`` holds the pieces (path, depth, v)
+    of each of the array's elements; otherwise ``_pieces`` is NULL.
+    """
+    parsed = compute_once(deliveries, parse_document(F.col(body)).alias("_whole"))
+    cut = parsed.withColumn("_cut", cut_documents(key)(F.when(F.col("_whole").isNull(), F.col(body))))
+    read = compute_once(
+        cut,
+        parse_document(F.col("_cut.frame")).alias("_frame"),
+        F.transform("_cut.records", lambda record: F.transform(record, lambda p: F.struct(
+            p["path"].alias("path"), p["depth"].alias("depth"), parse_document(p["text"]).alias("v")))).alias("_pieces"),
+        F.forall("_cut.rest", lambda text: parse_document(text).isNotNull()).alias("_valid"))
+    valid = F.col("_valid") & F.coalesce(F.forall("_pieces", lambda r: F.forall(r, lambda p: p["v"].isNotNull())), F.lit(True))
+    return compute_once(
+        read,
+        F.when(F.col("_whole").isNotNull(), F.col("_whole")).when(valid, F.col("_frame")).alias("doc"),
+    ).drop("_whole", "_cut", "_frame", "_valid")
 
 
 def _status(doc: Column, member: Column, arr: Column) -> Column:
@@ -125,13 +144,20 @@ def envelope_info(doc: Column, key: str = ENVELOPE_KEY) -> Column:
 
 
 def with_envelope(deliveries: DataFrame, body: str = "body", key: str = ENVELOPE_KEY) -> DataFrame:
-    """Add ``doc``, ``status``, ``user_count`` and ``users`` (array of variants, NULL unless ok)."""
-    parsed = with_document(deliveries, body)
+    """Add ``doc``, ``status``, ``user_count`` and ``users`` (array of variants, NULL unless ok).
+
+    ``_deeper`` holds what lies too deep for an element's own variant, as
+    pieces (path, depth, v) per element; it is NULL for nearly all deliveries.
+    """
+    parsed = with_document(deliveries, body, key)
     members = compute_once(
         parsed,
         F.try_variant_get(F.col("doc"), f"$.{key}", "variant").isNull().alias("_no_member"),
-        F.try_variant_get(F.col("doc"), f"$.{key}", "array<variant>").alias("_arr"),
-    )
+        F.when(F.col("doc").isNotNull(), F.coalesce(
+            F.transform("_pieces", lambda record: record[0]["v"]),
+            F.try_variant_get(F.col("doc"), f"$.{key}", "array<variant>"))).alias("_arr"),
+        F.transform("_pieces", lambda record: F.slice(record, 2, F.size(record))).alias("_deeper"),
+    ).drop("_pieces")
     status = _status(F.col("doc"), F.when(~F.col("_no_member"), F.lit(1)), F.col("_arr"))
     return (
         members.withColumn("status", status)
@@ -175,12 +201,14 @@ def unnest_records(enveloped: DataFrame, keep: list[str] | None = None) -> DataF
     """One row per element of the users array of ok deliveries, in array order.
 
     Adds ``pos`` (0-based), ``element`` (variant), ``element_type``,
-    ``is_object``, ``missing`` (required paths lacking) and ``accepted``.
+    ``is_object``, ``missing`` (required paths lacking), ``accepted`` and
+    ``deeper``, the pieces of the element that lie too deep for its variant.
     """
     keep = keep if keep is not None else [c for c in enveloped.columns
-                                          if c not in ("users", "doc", "body")]
+                                          if c not in ("users", "doc", "body", "_deeper")]
     # users is NULL unless the status is ok, and exploding NULL yields no row.
-    exploded = enveloped.select(*keep, F.posexplode("users").alias("pos", "element"))
+    exploded = enveloped.select(*keep, "_deeper", F.posexplode("users").alias("pos", "element")).select(
+        *keep, "pos", "element", F.get("_deeper", F.col("pos")).alias("deeper"))
     return (
         exploded.withColumn("pos", F.col("pos").cast("int"))
         .withColumn("is_object", is_object(F.col("element")))
