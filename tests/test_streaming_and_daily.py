@@ -93,7 +93,7 @@ def test_half_written_states_are_written_again(spark, scratch):
     inbox = f"{scratch}/inbox"
     wh = Warehouse(f"{scratch}/wh")
     # Folders as a job leaves them that was stopped during its first write.
-    for name in ("users", "summary", "ingest_base_cube", "ingest_base_id", "backfill_progress"):
+    for name in ("users", "summary", "history_counts", "history_id", "user_counts", "user_loads", "backfill_progress"):
         os.makedirs(f"{wh.path(name)}/_temporary/0")
     hist = spark.createDataFrame([(4, 1, dt.date(2025, 12, 31))], "id long, users_id int, date_insertion date")
     hist = spark.createDataFrame([], USERS_SCHEMA).unionByName(hist, allowMissingColumns=True)

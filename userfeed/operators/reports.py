@@ -45,16 +45,17 @@ def with_labels(users: DataFrame) -> DataFrame:
     )
 
 
-def profile_count_cube(users: DataFrame) -> DataFrame:
-    """Row counts per (AgeRange, users_gender, city, SO); every report sums from it."""
+def profile_count_cube(users: DataFrame, *by: str) -> DataFrame:
+    """Row counts per (AgeRange, users_gender, city, SO), and per column in ``by``; every report sums from it."""
     return (
         users.select(
+            *by,
             age_band(F.col(AGE)).alias("AgeRange"),
             F.col(GENDER).alias("users_gender"),
             F.col(CITY).alias("city"),
             classify_user_agent(F.col(AGENT)).alias("SO"),
         )
-        .groupBy("AgeRange", "users_gender", "city", "SO")
+        .groupBy(*by, "AgeRange", "users_gender", "city", "SO")
         .agg(F.count(F.lit(1)).alias("Total"))
     )
 

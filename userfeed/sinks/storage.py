@@ -23,14 +23,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def complete_partitions(spark: SparkSession, path: str, partition: str) -> list[str]:
-    """Values of ``partition`` whose folder under ``path`` was replaced as a whole (a calendar-sized list)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{partition}=*/_SUCCESS")
-    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
-    return sorted(f.getPath().getParent().getName().split("=", 1)[1] for f in found or [])
-
-
 def balanced(df: DataFrame, partition: str) -> DataFrame:
     """Group rows by ``partition`` for writing, a few files per value.
 
@@ -82,13 +74,18 @@ def seed_table(df: DataFrame, path: str, partition: str) -> bool:
     return True
 
 
+LOADS_SCHEMA = "number long, replaced array<date>, last_id long"
+
+
 class Warehouse:
     """Folder layout of one deployment's outputs.
 
     snapshots/    raw payloads, one per feed and load date, by load_date
     quarantine/   rejected deliveries and records, by load_date
     exports/      flat CSV per load date
-    users/        rows loaded into the users table, by date_insertion and load
+    users/        rows loaded into the users table, by load and date_insertion
+    user_counts/  report counts of each load
+    user_loads/   a marker for each load that is part of the table
     summaries/    summary_<date>.csv text files
     summary/      the summary table, by date_insert
 
@@ -142,29 +139,68 @@ class Warehouse:
     def summary(self) -> str:
         return self.path("summary")
 
-    def replace_users(self, rows: DataFrame, date: str) -> None:
-        """Make ``rows`` the users table's only rows of ``date``, whatever was loaded or stored for it before."""
-        (
-            rows.drop("date_insertion").withColumn("load", F.lit("daily"))
-            .hint("rebalance")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("load")
-            .parquet(f"{self.users}/date_insertion={date}")
-        )
+    def replace_users(self, rows: DataFrame, *dates: str, load: str | None = None) -> None:
+        """Make ``rows`` the users table's only rows of ``dates``, whatever was loaded or stored for them before.
+
+        With a name in ``load``, a load that the table has is not made again.
+        """
+        self._load_users(rows, load or f"daily-{uuid.uuid4().hex}", [dt.date.fromisoformat(d) for d in dates])
 
     def add_users(self, rows: DataFrame, load: str) -> None:
-        """Add ``rows`` to the users table under the name ``load``; repeating a load replaces its own rows."""
-        named = rows.withColumn("load", F.lit(load)).hint("rebalance", "date_insertion")
+        """Add ``rows`` to the users table under the name ``load``; a load that the table has is not added again."""
+        self._load_users(rows, load, [])
+
+    def _load_users(self, rows: DataFrame, load: str, replaced: list[dt.date]) -> None:
+        """Write a load and its report counts beside the others, then make both visible by one small marker.
+
+        A job that stops before the marker changes nothing that readers see.
+        Loads are published by one writer at a time.
+        """
+        from userfeed.operators.reports import profile_count_cube
+        from userfeed.schema import USERS_SCHEMA
+
+        spark = rows.sparkSession
+        marker = f"{self.path('user_loads')}/load={load}"
+        if is_complete(spark, marker):
+            return
+        data = f"{self.users}/load={load}"
         (
-            named.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date_insertion", "load")
-            .parquet(self.users)
+            rows.drop("load").hint("rebalance", "date_insertion")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("date_insertion")
+            .parquet(data)
         )
+        written = spark.read.schema(USERS_SCHEMA).parquet(data)
+        profile_count_cube(written, "date_insertion").write.mode("overwrite").parquet(f"{self.path('user_counts')}/load={load}")
+        before = self.user_loads(spark).agg(F.max("number")).first()[0] or 0
+        last = written.agg(F.max("id")).first()[0]
+        spark.createDataFrame([(before + 1, replaced, last)], LOADS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(marker)
+
+    def user_loads(self, spark: SparkSession) -> DataFrame:
+        """Published loads of the users table: ``load``, its ``number`` in order, the dates it ``replaced`` and its ``last_id``."""
+        schema = f"{LOADS_SCHEMA}, load string"
+        if not path_exists(spark, self.path("user_loads")):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path("user_loads"))
+
+    def _in_table(self, spark: SparkSession, stored: DataFrame | None, loaded: DataFrame) -> DataFrame:
+        """Rows of ``stored`` (history) and ``loaded`` (with their ``load``) whose date no later load has replaced."""
+        loads = self.user_loads(spark)
+        replaced = loads.select(F.explode("replaced").alias("date_insertion"), "number").groupBy("date_insertion").agg(
+            F.max("number").alias("_since"))
+        rows = loaded.join(loads.select("load", "number"), "load").join(replaced, "date_insertion", "left").where(
+            "_since IS NULL OR number >= _since").drop("_since", "number")
+        if stored is None:
+            return rows
+        kept = stored.join(replaced, "date_insertion", "left_anti")
+        return kept.unionByName(rows.select(*kept.columns))
 
     def loaded_users(self, spark: SparkSession) -> DataFrame:
-        """Rows loaded into the users table, with the name of their ``load``."""
+        """Rows of the users table that were loaded here, with the name of their ``load``."""
+        return self._in_table(spark, None, self._all_loaded(spark))
+
+    def _all_loaded(self, spark: SparkSession) -> DataFrame:
         from userfeed.schema import USERS_SCHEMA
 
         schema = T.StructType([*USERS_SCHEMA.fields, T.StructField("load", T.StringType())])
@@ -173,14 +209,29 @@ class Warehouse:
         return spark.read.schema(schema).parquet(self.users)
 
     def _users(self, spark: SparkSession) -> DataFrame:
-        loaded = self.loaded_users(spark).drop("load")
-        if self.history is None:
-            return loaded
-        kept = self.history.select(*loaded.columns)
-        replaced = complete_partitions(spark, self.users, "date_insertion")
-        if replaced:
-            kept = kept.where(~F.col("date_insertion").isin([dt.date.fromisoformat(d) for d in replaced]))
-        return kept.unionByName(loaded)
+        from userfeed.schema import USERS_COLUMNS
+
+        stored = None if self.history is None else self.history.select(*USERS_COLUMNS)
+        return self._in_table(spark, stored, self._all_loaded(spark)).select(*USERS_COLUMNS)
+
+    def user_counts(self, spark: SparkSession) -> DataFrame:
+        """Rows of the users table per (AgeRange, users_gender, city, SO), summed from the counts of its loads.
+
+        The history is counted once. Counts are kept per load and date, so a
+        replaced date takes exactly its own counts with it, and the sums
+        follow the table whatever changed it.
+        """
+        from userfeed.operators.reports import profile_count_cube
+
+        base = self.path("history_counts")
+        if self.history is not None and not is_complete(spark, base):
+            profile_count_cube(self.history, "date_insertion").write.mode("overwrite").parquet(base)
+        schema = "date_insertion date, AgeRange string, users_gender string, city string, SO string, Total long, load string"
+        loaded = (spark.read.schema(schema).parquet(self.path("user_counts")) if path_exists(spark, self.path("user_counts"))
+                  else spark.createDataFrame([], schema))
+        stored = None if self.history is None else spark.read.parquet(base)
+        return self._in_table(spark, stored, loaded).groupBy("AgeRange", "users_gender", "city", "SO").agg(
+            F.sum("Total").cast("long").alias("Total"))
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Table ``name`` with its fixed schema, so an empty table reads as zero rows."""
