@@ -111,6 +111,17 @@ def test_edited_texts_and_fingerprints(spark, docs, texts, scratch):
             assert r["n_near"] == sum((v ^ w).bit_count() <= 20 for w in value) - 1
 
 
+@pytest.mark.parametrize("ids", [[1, 1, None, 1, None, 7, 7, 9], [None, None], [4], []])
+def test_rows_with_null_and_repeated_ids_keep_their_successor(spark, ids):
+    rows = [(i, f"text {n % 3}") for n, i in enumerate(ids)]
+    found = fingerprints.with_next(spark.createDataFrame(rows, "doc_id long, text string"), range_rows=2).collect()
+    order = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+    assert sorted(map(str, ((r.doc_id, r.text, r.next_id, r.next_text) for r in found))) == sorted(
+        map(str, (a + b for a, b in zip(order, order[1:] + order[:1]))))
+    assert sorted(r.row for r in found) == sorted(r.next_row for r in found)
+    assert len({r.row for r in found}) == len(ids)
+
+
 @pytest.mark.parametrize("radius", [3, 6, 20])
 def test_near_fingerprints_are_all_found(spark, radius):
     rng = np.random.default_rng(4)

@@ -11,6 +11,7 @@ stored once per table, and the search looks up every block value within the shar
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +26,7 @@ MOST_WEIGHT = 15
 CHUNK_TERMS = 32767 // MOST_WEIGHT
 LANES = 0x0001000100010001
 RANGE_ROWS = 4096
+MOST_RANGES = 10_000
 #: Texts whose sets of five-word sequences have a Jaccard similarity of 0.8 or more mostly differ in fewer bits.
 RADIUS = 20
 BLOCK_BITS = 16
@@ -102,7 +104,8 @@ def near_counts(prints: DataFrame, queries: DataFrame, radius: int = RADIUS, id_
     # A pair may meet in several tables; it counts in the first.
     first = F.coalesce(*(F.when(F.bit_count(block(F.col(f"q.{half}").bitwiseXOR(F.col(f"p.{half}")), shift)) <= shares[table], table)
                          for table, half, shift in places))
-    found = lookups.join(tables, "key").where((distance("q", "p") <= radius) & (first == F.shiftright("key", BLOCK_BITS)))
+    # Spark takes the size of the lookups from before they multiply, so it must not choose to broadcast them.
+    found = lookups.hint("merge").join(tables, "key").where((distance("q", "p") <= radius) & (first == F.shiftright("key", BLOCK_BITS)))
     counts = found.groupBy("q").agg((F.sum("copies") - 1).alias("n_near")).select("q.*", "n_near")
     return queries.join(counts, ["high", "low"]).select(id_col, "n_near")
 
@@ -110,44 +113,63 @@ def near_counts(prints: DataFrame, queries: DataFrame, radius: int = RADIUS, id_
 def with_next(docs: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """doc_id and text, with next_id and next_text of the document that follows by id; after the last comes the first.
 
-    Ids are cut into ranges of about ``range_rows`` documents at ids that occur. The first document of a range also
-    goes to the range before it, so each range finds its successors alone and every text is shuffled once.
+    ``row`` and ``next_row`` tell rows apart whose ids are null or repeated: equal ids follow each other by text, and
+    null ids come last.
+
+    Ids are cut into ranges of about ``range_rows`` documents, larger ones beyond ``MOST_RANGES`` ranges, at ids that
+    occur. The first document of a range also goes to the range before it, so each range finds its successors alone
+    and every text is shuffled once.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    n = texts.count()
-    if not n:
-        return texts.select("*", F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
-    ranges = max(1, n // range_rows)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    ranges = max(1, min(texts.count() // range_rows, MOST_RANGES))
     cuts = texts.agg(F.min("doc_id"), F.percentile_approx("doc_id", [i / ranges for i in range(ranges)], 100 * ranges)).first()
-    starts = sorted({cuts[0], *cuts[1]})
-    bounds = F.array(*map(F.lit, starts))
-    at = F.size(F.filter(bounds, lambda b: b <= F.col("doc_id"))) - 1
+    starts = sorted({start for start in [cuts[0], *(cuts[1] or [])] if start is not None}) or [0]
+    # Starts in groups: a row's range is the last start up to its id, sought first among the groups, then in one.
+    group = math.isqrt(len(starts)) + 1
+    groups = [starts[i:i + group] for i in range(0, len(starts), group)]
+    last_up_to = lambda bounds: F.greatest(F.size(F.filter(bounds, lambda b: b <= F.col("doc_id"))) - 1, F.lit(0))
+    in_group = last_up_to(F.lit([g[0] for g in groups]))
+    own_group = F.get(F.array(*map(F.lit, groups)), in_group)
+    last = len(starts) - 1
+    at = F.when(F.col("doc_id").isNull(), last).otherwise(in_group * group + last_up_to(own_group))
+    is_start = F.coalesce(F.array_contains(own_group, F.col("doc_id")), F.lit(False))
     own = F.struct(at.alias("range"), F.lit(0).alias("guest"))
-    guest = F.struct(F.when(at == 0, len(starts) - 1).otherwise(at - 1).alias("range"), F.lit(1).alias("guest"))
-    dealt = texts.select("*", F.inline(F.when(F.array_contains(bounds, F.col("doc_id")), F.array(own, guest)).otherwise(F.array(own))))
-    order = Window.partitionBy("range").orderBy("guest", "doc_id")
-    return dealt.select("doc_id", "text", "guest", F.lead("doc_id").over(order).alias("next_id"),
-                        F.lead("text").over(order).alias("next_text")).where("guest = 0").drop("guest")
+    guest = F.struct(F.when(at == 0, last).otherwise(at - 1).alias("range"), F.lit(1).alias("guest"))
+    dealt = texts.select("*", F.inline(F.when(is_start, F.array(own, guest)).otherwise(F.array(own))))
+    order = Window.partitionBy("range").orderBy("guest", F.col("doc_id").asc_nulls_last(), "text")
+    row = lambda range_, place: F.shiftleft(range_.cast("long"), 33) + place
+    found = dealt.select("doc_id", "text", "guest", "range", F.row_number().over(order).alias("place"), F.coalesce(
+        F.lead(F.struct("doc_id", "text", "guest")).over(order),
+        # Without any id, the only range has no guest: after its last row comes its first.
+        F.first(F.struct("doc_id", "text", F.lit(1).alias("guest"))).over(order)).alias("next")).where("guest = 0")
+    first_of_next = row((F.col("range") + 1) % len(starts), F.lit(1))
+    return found.select(
+        "doc_id", "text", row(F.col("range"), F.col("place")).alias("row"), F.col("next.doc_id").alias("next_id"),
+        F.col("next.text").alias("next_text"),
+        F.when(F.col("next.guest") == 0, row(F.col("range"), F.col("place") + 1)).otherwise(first_of_next).alias("next_row"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document, of its text with the second half replaced by the next document's start, and
-    their likeness; for every fiftieth document also the number of others with a near fingerprint."""
+    their likeness; for every fiftieth document also the number of others with a near fingerprint.
+
+    Rows with null or repeated ids give a row each; see :func:`with_next` for their order.
+    """
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
     edited = with_next(read_table(spark, folder, "documents")).select(
-        "doc_id", "next_id", size.cast("long").alias("n_chars"), "text",
+        "row", "next_row", "doc_id", size.cast("long").alias("n_chars"), "text",
         F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half)).alias("edited"))
-    keys = ["doc_id", "next_id", "n_chars", "edited_sha256", "kind"]
+    keys = ["row", "next_row", "doc_id", "n_chars", "edited_sha256", "kind"]
     both = edited.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256)).select(
-        *keys[:4], F.stack(F.lit(2), F.lit("own"), F.col("text"), F.lit("edited"), F.col("edited")).alias("kind", "text"))
+        *keys[:5], F.stack(F.lit(2), F.lit("own"), F.col("text"), F.lit("edited"), F.col("edited")).alias("kind", "text"))
     prints = cut_lineage(simhash(both, keys))
-    own = prints.where("kind = 'own'").select(*keys[:4], F.struct("high", "low").alias("own"))
-    changed = prints.where("kind = 'edited'").select("doc_id", F.struct("high", "low").alias("edited"))
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
-    plain = own.select("doc_id", "own.*")
-    near = near_counts(plain, plain.where("doc_id % 50 = 0"))
+    own = prints.where("kind = 'own'").select(*keys[:5], F.struct("high", "low").alias("own"))
+    changed = prints.where("kind = 'edited'").select("row", F.struct("high", "low").alias("edited"))
+    following = own.select(F.col("row").alias("next_row"), F.col("own").alias("next"))
+    plain = own.select("row", "doc_id", "own.*")
+    near = near_counts(plain, plain.where("doc_id % 50 = 0"), id_col="row")
     text = lambda c: F.lower(F.concat(F.lpad(F.hex(f"{c}.high"), 16, "0"), F.lpad(F.hex(f"{c}.low"), 16, "0")))
-    return own.join(changed, "doc_id").join(following, "next_id").join(near, "doc_id", "left").select(
+    return own.join(changed, "row").join(following, "next_row").join(near, "row", "left").select(
         "doc_id", "n_chars", "edited_sha256", text("own").alias("fingerprint"), text("edited").alias("edited_fingerprint"),
         (1 - distance("own", "edited") / BITS).alias("near_edited"), (1 - distance("own", "next") / BITS).alias("near_next"), "n_near")
