@@ -1,8 +1,8 @@
 """SimHash fingerprints of texts and the search for near ones, in DataFrame functions alone.
 
 Terms are pairs of neighbouring words. Each term's hash votes on every bit of the fingerprint, for 1 or for 0, with
-the term's length as its weight: long words are rarer and say more. Sixteen-bit counters, four to a number, add up
-the votes for 1 of all bits in 32 sums, so a text's votes are an ordinary partial aggregate.
+the term's length as its weight: long words are rarer and say more. Counters, two to a number, add up the votes for 1
+of all bits in 64 sums, so a text's votes are an ordinary partial aggregate.
 
 Near fingerprints are found with block tables: a fingerprint is cut into eight blocks with a table each. Two within
 ``radius`` bits of each other are, in at least one block, within that block's share of the radius. A fingerprint is
@@ -22,9 +22,8 @@ from userfeed.sources.tables import read_table
 
 BITS = 128
 MOST_WEIGHT = 15
-#: Terms whose votes fit in a sixteen-bit counter that shares the sign bit of its number.
-CHUNK_TERMS = 32767 // MOST_WEIGHT
-LANES = 0x0001000100010001
+#: The lowest bits of the two counters in a number. A text of two billion bytes has fewer votes than one can count.
+LANES = 0x0000000100000001
 RANGE_ROWS = 4096
 MOST_RANGES = 10_000
 #: Texts whose sets of five-word sequences have a Jaccard similarity of 0.8 or more mostly differ in fewer bits.
@@ -47,18 +46,15 @@ def simhash(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFr
     A null text counts as empty. Equal texts have equal fingerprints.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    votes = texts.select(*keys, F.posexplode(terms(text)).alias("i", "term")).select(
-        *keys, F.floor(F.col("i") / CHUNK_TERMS).alias("chunk"), F.col("term.weight").alias("weight"),
-        F.col("term.hash").alias("h0"), F.xxhash64("term.hash").alias("h1"))
-    lanes = [F.sum(F.shiftrightunsigned(f"h{half}", shift).bitwiseAND(F.lit(LANES)) * F.col("weight")).alias(f"s{half}_{shift}")
-             for half in (0, 1) for shift in range(16)]
-    sums = votes.groupBy(*keys, "chunk").agg(F.sum("weight").alias("weight"), *lanes)
-    bits = [F.sum(F.shiftrightunsigned(f"s{half}_{bit % 16}", bit // 16 * 16).bitwiseAND(F.lit(0xFFFF))).alias(f"b{half}_{bit}")
-            for half in (0, 1) for bit in range(64)]
-    counted = sums.groupBy(*keys).agg(F.sum("weight").alias("weight"), *bits)
+    votes = texts.select(*keys, F.explode(terms(text)).alias("term")).select(
+        *keys, F.col("term.weight").alias("weight"), F.col("term.hash").alias("h0"), F.xxhash64("term.hash").alias("h1"))
+    sums = [F.sum(F.shiftrightunsigned(f"h{half}", shift).bitwiseAND(F.lit(LANES)) * F.col("weight")).alias(f"s{half}_{shift}")
+            for half in (0, 1) for shift in range(32)]
+    counted = votes.groupBy(*keys).agg(F.sum("weight").alias("weight"), *sums)
+    votes_for = lambda h, bit: F.shiftrightunsigned(f"s{h}_{bit % 32}", bit // 32 * 32).bitwiseAND(F.lit(0xFFFFFFFF))
 
     def half(h: int) -> Column:
-        set_bits = [F.when(2 * F.col(f"b{h}_{bit}") > F.col("weight"), F.shiftleft(F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long"))
+        set_bits = [F.when(2 * votes_for(h, bit) > F.col("weight"), F.shiftleft(F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long"))
                     for bit in range(64)]
         return reduce(Column.bitwiseOR, set_bits)
 
@@ -98,15 +94,15 @@ def near_counts(prints: DataFrame, queries: DataFrame, radius: int = RADIUS, id_
 
     copies = prints.groupBy("high", "low").agg(F.count("*").alias("copies"))
     asked = queries.select("high", "low").distinct()
-    tables = copies.select(F.explode(stored).alias("key"), F.struct("high", "low").alias("p"), "copies")
-    lookups = asked.select(F.explode(F.flatten(F.array(*(looked_up(*place) for place in places)))).alias("key"),
-                           F.struct("high", "low").alias("q"))
+    tables = copies.select(F.explode(stored).alias("key"), F.col("high").alias("p_high"), F.col("low").alias("p_low"), F.col("copies"))
+    lookups = asked.select(F.explode(F.flatten(F.array(*(looked_up(*place) for place in places)))).alias("key"), "high", "low")
     # A pair may meet in several tables; it counts in the first.
-    first = F.coalesce(*(F.when(F.bit_count(block(F.col(f"q.{half}").bitwiseXOR(F.col(f"p.{half}")), shift)) <= shares[table], table)
+    first = F.coalesce(*(F.when(F.bit_count(block(F.col(half).bitwiseXOR(F.col(f"p_{half}")), shift)) <= shares[table], table)
                          for table, half, shift in places))
+    apart = sum(F.bit_count(F.col(half).bitwiseXOR(F.col(f"p_{half}"))) for half in ("high", "low"))
     # Spark takes the size of the lookups from before they multiply, so it must not choose to broadcast them.
-    found = lookups.hint("merge").join(tables, "key").where((distance("q", "p") <= radius) & (first == F.shiftright("key", BLOCK_BITS)))
-    counts = found.groupBy("q").agg((F.sum("copies") - 1).alias("n_near")).select("q.*", "n_near")
+    found = lookups.hint("merge").join(tables, "key").where((apart <= radius) & (first == F.shiftright("key", BLOCK_BITS)))
+    counts = found.groupBy("high", "low").agg((F.sum("copies") - 1).alias("n_near"))
     return queries.join(counts, ["high", "low"]).select(id_col, "n_near")
 
 
@@ -161,7 +157,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "row", "next_row", "doc_id", size.cast("long").alias("n_chars"), "text",
         F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half)).alias("edited"))
     keys = ["row", "next_row", "doc_id", "n_chars", "edited_sha256", "kind"]
-    both = edited.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256)).select(
+    both = edited.withColumn("edited_sha256", F.unhex(F.sha2(F.col("edited").cast("binary"), 256))).select(
         *keys[:5], F.stack(F.lit(2), F.lit("own"), F.col("text"), F.lit("edited"), F.col("edited")).alias("kind", "text"))
     prints = cut_lineage(simhash(both, keys))
     own = prints.where("kind = 'own'").select(*keys[:5], F.struct("high", "low").alias("own"))
@@ -171,5 +167,5 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     near = near_counts(plain, plain.where("doc_id % 50 = 0"), id_col="row")
     text = lambda c: F.lower(F.concat(F.lpad(F.hex(f"{c}.high"), 16, "0"), F.lpad(F.hex(f"{c}.low"), 16, "0")))
     return own.join(changed, "row").join(following, "next_row").join(near, "row", "left").select(
-        "doc_id", "n_chars", "edited_sha256", text("own").alias("fingerprint"), text("edited").alias("edited_fingerprint"),
+        "doc_id", "n_chars", F.lower(F.hex("edited_sha256")).alias("edited_sha256"), text("own").alias("fingerprint"), text("edited").alias("edited_fingerprint"),
         (1 - distance("own", "edited") / BITS).alias("near_edited"), (1 - distance("own", "next") / BITS).alias("near_next"), "n_near")
