@@ -133,7 +133,8 @@ def _anchors_of(texts: DataFrame, length: int) -> DataFrame:
 
 def _shared_anchors(held: DataFrame) -> DataFrame:
     """doc_id and those of its anchors that another document has too."""
-    each = held.select("doc_id", F.explode("keys").alias("key"))
+    # Dealt by key once, for counting and for filtering.
+    each = held.select("doc_id", F.explode("keys").alias("key")).repartition("key")
     shared = each.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     return saved(each.join(shared.select("key"), "key", "left_semi").groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
 
