@@ -109,7 +109,7 @@ def near_counts(prints: DataFrame, queries: DataFrame, radius: int = RADIUS, id_
 def with_next(docs: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """doc_id and text, with next_id and next_text of the document that follows by id; after the last comes the first.
 
-    ``row`` and ``next_row`` tell rows apart whose ids are null or repeated: equal ids follow each other by text, and
+    Rows stay partitioned by their ``range``. ``row`` and ``next_row`` tell rows apart whose ids are null or repeated: equal ids follow each other by text, and
     null ids come last.
 
     Ids are cut into ranges of about ``range_rows`` documents, larger ones beyond ``MOST_RANGES`` ranges, at ids that
@@ -140,7 +140,7 @@ def with_next(docs: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
         F.first(F.struct("doc_id", "text", F.lit(1).alias("guest"))).over(order)).alias("next")).where("guest = 0")
     first_of_next = row((F.col("range") + 1) % len(starts), F.lit(1))
     return found.select(
-        "doc_id", "text", row(F.col("range"), F.col("place")).alias("row"), F.col("next.doc_id").alias("next_id"),
+        "range", "doc_id", "text", row(F.col("range"), F.col("place")).alias("row"), F.col("next.doc_id").alias("next_id"),
         F.col("next.text").alias("next_text"),
         F.when(F.col("next.guest") == 0, row(F.col("range"), F.col("place") + 1)).otherwise(first_of_next).alias("next_row"))
 
@@ -154,13 +154,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
     edited = with_next(read_table(spark, folder, "documents")).select(
-        "row", "next_row", "doc_id", size.cast("long").alias("n_chars"), "text",
+        "range", "row", "next_row", "doc_id", size.cast("long").alias("n_chars"), "text",
         F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half)).alias("edited"))
-    keys = ["row", "next_row", "doc_id", "n_chars", "edited_sha256", "kind"]
+    # Grouping by the range too, by which the texts were dealt, lets Spark count the votes without a shuffle.
+    keys = ["range", "row", "next_row", "doc_id", "n_chars", "edited_sha256", "kind"]
     both = edited.withColumn("edited_sha256", F.unhex(F.sha2(F.col("edited").cast("binary"), 256))).select(
-        *keys[:5], F.stack(F.lit(2), F.lit("own"), F.col("text"), F.lit("edited"), F.col("edited")).alias("kind", "text"))
+        *keys[:-1], F.stack(F.lit(2), F.lit("own"), F.col("text"), F.lit("edited"), F.col("edited")).alias("kind", "text"))
     prints = cut_lineage(simhash(both, keys))
-    own = prints.where("kind = 'own'").select(*keys[:5], F.struct("high", "low").alias("own"))
+    own = prints.where("kind = 'own'").select(*keys[1:-1], F.struct("high", "low").alias("own"))
     changed = prints.where("kind = 'edited'").select("row", F.struct("high", "low").alias("edited"))
     following = own.select(F.col("row").alias("next_row"), F.col("own").alias("next"))
     plain = own.select("row", "doc_id", "own.*")
