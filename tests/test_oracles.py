@@ -34,6 +34,7 @@ CASES = [
     (S.archive_sections, S.ARCHIVE_SECTIONS_SQL),
     (S.report_count_changes, S.REPORT_COUNT_CHANGES_SQL),
     (P.stored_profile_versions, P.STORED_PROFILE_VERSIONS_SQL),
+    (P.anonymous_profiles, P.ANONYMOUS_PROFILES_SQL),
 ]
 
 

@@ -29,7 +29,7 @@ def test_csv_round_trip(spark, scratch):
     p = _payloads(spark, bodies).withColumn("source_id", F.col("payload_id"))
     wh = Warehouse(scratch)
     cells, width = export_flat_csv(spark, wh, D.current_deliveries(p))
-    back = csv_export.read_csv_cells(spark, wh.exports, width)
+    back = csv_export.read_csv_cells(spark, wh.exports)
     want = sorted(tuple(r) for r in cells.collect())
     got = sorted(tuple(r) for r in back.collect())
     assert got == want
@@ -40,15 +40,15 @@ def test_csv_round_trip(spark, scratch):
     assert {r[3] for r in got} >= {"Case", "case"}
     # A rerun of the same dates replaces the files instead of adding to them.
     export_flat_csv(spark, wh, D.current_deliveries(p))
-    assert csv_export.read_csv_cells(spark, wh.exports, width).count() == len(got)
+    assert csv_export.read_csv_cells(spark, wh.exports).count() == len(got)
 
 
 def test_csv_keeps_an_empty_key_and_many_columns(spark, scratch):
-    recs = [{"": "nameless", "a": 1}, {f"k{i:05d}": i for i in range(300)}]
+    recs = [{"": "nameless", "a": 1}, {f"k{i:05d}": i for i in range(25_000)}]
     cells, width = export_flat_csv(spark, Warehouse(scratch), D.current_deliveries(
         _payloads(spark, [json.dumps({"users": recs})])))
-    assert width == 302
-    got = {(r.pos, r.path): r.cell for r in csv_export.read_csv_cells(spark, f"{scratch}/exports", width).collect()}
+    assert width == 25_002
+    got = {(r.pos, r.path): r.cell for r in csv_export.read_csv_cells(spark, f"{scratch}/exports").collect()}
     assert got == {(r.pos, r.path): r.cell for r in cells.collect()}
     assert got[(0, "")] == "nameless" and got[(1, "")] == "" and got[(1, "k00299")] == "299"
 

@@ -48,6 +48,15 @@ def sums_before(df: DataFrame, value: str, order: list[Column | str], out: str)
         *df.columns, (F.col("_start") + F.coalesce(F.sum(value).over(earlier), F.lit(0))).cast("long").alias(out))
 
 
+def max_before(df: DataFrame, value: Column, order: list[Column | str], out: str) -> DataFrame:
+    """Add ``out``, the largest ``value`` of all rows that come earlier in ``order``; NULL for the first."""
+    ranged = _in_ranges(df, order)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.max(value).alias("_most")).select("_range", F.max("_most").over(earlier).alias("_before"))
+    own = F.max(value).over(Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1))
+    return ranged.join(F.broadcast(starts), "_range").select(*df.columns, F.greatest("_before", own).alias(out))
+
+
 def with_following(df: DataFrame, order: list[Column | str], columns: list[str], following: str, number: str) -> DataFrame:
     """Add ``following``, a struct of ``columns`` of the next row in ``order``, and ``number`` = 1, 2, ... in it.
 

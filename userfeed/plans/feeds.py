@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from userfeed.operators import deliveries as D
+from userfeed.operators.coverage import missing_ranges
 from userfeed.operators.keys import max_id
 from userfeed.plans.daily import SNAPSHOT_COLUMNS
 from userfeed.plans.loading import DEFAULT_RUN_DATE, as_date
@@ -57,3 +58,8 @@ def snapshots_downloaded(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DA
     """Today's snapshots of every enabled feed of the stored registry, in a fresh warehouse."""
     wh = Warehouse.in_session(spark)
     return download_snapshots(spark, wh, read_table(spark, root, "feed_sources"), run_date)
+
+
+def list_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The parts of each feed's user list that no stored delivery brought."""
+    return missing_ranges(read_table(spark, root, "payloads"))
