@@ -1,11 +1,10 @@
-"""N-gram Jaccard join: documents whose sets of word n-grams overlap, found with a MinHash LSH forest.
+"""N-gram Jaccard join: documents whose sets of word n-grams overlap, found with MinHash bands.
 
 Every text becomes the set of its n-grams. Texts with equal sets form one class, which takes part once. A class has
-one MinHash label per tree; documents that share a label's first values meet in the same node of that tree's prefix
-trie. Long prefixes meet few strangers but miss pairs, so the matched prefix is shortened until all trees together
-find a pair at the threshold with the target recall. Candidates that hang together form a group; within groups, all
-pairs are then verified exactly, in blocks, so that a large group is shared by many tasks and only counts and
-spanning links leave them, never the pairs.
+one MinHash label per band, and classes that share a label are candidates. The length of the bands follows from the
+number of hashes, so that a pair at the threshold meets with the target recall. Candidates that hang together form a
+group; within groups, all pairs are then verified exactly, in blocks, so that a large group is shared by many tasks
+and only counts and spanning links leave them, never the pairs.
 """
 
 from __future__ import annotations
