@@ -33,6 +33,7 @@ CASES = [
     (S.summary_file_lines, S.SUMMARY_FILE_LINES_SQL),
     (S.archive_sections, S.ARCHIVE_SECTIONS_SQL),
     (S.report_count_changes, S.REPORT_COUNT_CHANGES_SQL),
+    (S.summaries_rebuilt, S.SUMMARIES_REBUILT_SQL),
     (P.stored_profile_versions, P.STORED_PROFILE_VERSIONS_SQL),
     (P.anonymous_profiles, P.ANONYMOUS_PROFILES_SQL),
 ]

@@ -7,10 +7,12 @@ import json
 from pyspark.sql import functions as F
 
 from userfeed.operators import deliveries as D
+from userfeed.operators.summary import render_summary
 from userfeed.plans.daily import export_flat_csv, land_snapshot
+from userfeed.plans.summaries import rebuild_summaries
 from userfeed.sinks import csv_export
 from userfeed.sinks.storage import Warehouse
-from userfeed.sinks.summary_files import read_summary, write_summary
+from userfeed.sinks.summary_files import read_summary, summary_file_name, write_summary
 
 # Made-up records whose values stress CSV quoting.
 ODD_VALUES = ["a,b", 'say "hi"', "line\nbreak", "cr\rhere", " padded ", "null", "007", "Zoë", "", "\\"]
@@ -106,3 +108,14 @@ def test_first_record_header_mode(spark, scratch):
     with pytest.raises(ValueError, match="b"):
         export_flat_csv(spark, Warehouse(f"{scratch}/2"), D.current_deliveries(_payloads(spark, drifts)),
                         mode="first")
+
+
+def test_rebuilt_summary_files_hold_each_dates_lines(spark, data_dir, scratch):
+    users = spark.read.parquet(f"{data_dir}/sf0.001/user_history.parquet")
+    folder = rebuild_summaries(Warehouse(scratch), users)
+    days = sorted(r[0] for r in users.select("date_insertion").distinct().collect())
+    assert len(glob.glob(f"{folder}/files/*.csv")) == len(days)
+    for day in (days[len(days) // 2], days[-1]):
+        want = [r.line for r in render_summary(users.where(users.date_insertion <= day)).orderBy("line_no").collect()]
+        name = summary_file_name(day)
+        assert [r.line for r in read_summary(spark, f"{folder}/files/{name}", name).orderBy("line_no").collect()] == want

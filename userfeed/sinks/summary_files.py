@@ -26,19 +26,38 @@ def write_summary(lines: DataFrame, folder: str, run_date: dt.date) -> str:
     target = f"{folder.rstrip('/')}/{summary_file_name(run_date)}"
     staging = f"{folder.rstrip('/')}/_writing-{uuid.uuid4().hex}"
     lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(staging)
-    spark = lines.sparkSession
+    _take_names(lines.sparkSession, staging, {"": target})
+    return target
+
+
+def write_summaries(lines: DataFrame, folder: str) -> None:
+    """Write ``(date_insert, id, line)`` as one text file per date, lines in ``id`` order.
+
+    All files are written in one job, a date's by one task; only their
+    renaming goes date by date.
+    """
+    staging = f"{folder.rstrip('/')}/_writing-{uuid.uuid4().hex}"
+    dated = lines.repartition("date_insert").sortWithinPartitions("date_insert", "id")
+    dated.select("date_insert", "line").write.partitionBy("date_insert").text(staging)
+    dates = [r[0] for r in lines.select("date_insert").distinct().collect()]
+    _take_names(lines.sparkSession, staging, {
+        f"date_insert={day.isoformat()}/": f"{folder.rstrip('/')}/{summary_file_name(day)}" for day in dates})
+
+
+def _take_names(spark: SparkSession, staging: str, targets: dict[str, str]) -> None:
+    """Move the single file in each folder of ``staging`` to its target, then remove ``staging``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     fs_package = jvm.org.apache.hadoop.fs
     source = fs_package.Path(staging)
     fs = source.getFileSystem(conf)
-    part = fs.globStatus(fs_package.Path(f"{staging}/part-*"))[0].getPath()
     options = spark.sparkContext._gateway.new_array(fs_package.Options.Rename, 1)
     options[0] = fs_package.Options.Rename.OVERWRITE
-    final = fs.makeQualified(fs_package.Path(target))
-    fs_package.FileContext.getFileContext(final.toUri(), conf).rename(part, final, options)
+    context = fs_package.FileContext.getFileContext(fs.makeQualified(source).toUri(), conf)
+    for part_folder, target in targets.items():
+        part = fs.globStatus(fs_package.Path(f"{staging}/{part_folder}part-*"))[0].getPath()
+        context.rename(part, fs.makeQualified(fs_package.Path(target)), options)
     fs.delete(source, True)
-    return target
 
 
 def read_summary(spark: SparkSession, target: str, file_name: str) -> DataFrame:
