@@ -191,18 +191,12 @@ def compile_rules(patterns: Sequence[bytes]) -> Automaton:
     return Automaton(step.ravel(), byte_class, len(sample), accepts, resets)
 
 
-def scan_lanes(automaton: Automaton, data: np.ndarray) -> list[tuple[int, int, int]]:
-    """(start, end, accepted rule bits) of each stretch of ``data`` in which some rule matched."""
-    cuts = np.flatnonzero(automaton.resets[data]) + 1
-    at = np.searchsorted(cuts, np.arange(0, len(data), LANE_BYTES))
-    bounds = np.unique(np.concatenate([[0], cuts[at[at < len(cuts)]], [len(data)]]))
-    starts, ends = bounds[:-1], bounds[1:]
-    by_length = np.argsort(starts - ends, kind="stable")
-    starts, ends = starts[by_length], ends[by_length]
-    lengths = ends - starts
-    state = np.zeros(len(starts), np.int32)
+def _advance(automaton: Automaton, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+             state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """State at the end of each lane, entered in ``state``, and the rule bits accepted on the way; all lanes move together."""
+    order = np.argsort(starts - ends, kind="stable")
+    starts, lengths, state = starts[order], (ends - starts)[order], state[order]
     found = np.zeros(len(starts), np.int64)
-    codes = automaton.byte_class[data]
     live = len(starts)
     for i in range(int(lengths.max(initial=0))):
         while live and lengths[live - 1] <= i:
@@ -210,8 +204,40 @@ def scan_lanes(automaton: Automaton, data: np.ndarray) -> list[tuple[int, int, i
         moved = automaton.step[state[:live] * automaton.classes + codes[starts[:live] + i]]
         state[:live] = moved
         found[:live] |= automaton.accepts[moved]
+    back = np.argsort(order)
+    return state[back], found[back]
+
+
+def scan_lanes(automaton: Automaton, data: np.ndarray) -> list[tuple[int, int, int]]:
+    """(start, end, accepted rule bits) of each stretch of ``data`` in which some rule matched.
+
+    Where no byte resets the automaton for long, the lane is cut into pieces.
+    They are read from every state in which some piece ends, and then chained.
+    """
+    cuts = np.flatnonzero(automaton.resets[data]) + 1
+    at = np.searchsorted(cuts, np.arange(0, len(data), LANE_BYTES))
+    bounds = np.unique(np.concatenate([[0], cuts[at[at < len(cuts)]], [len(data)]]))
+    starts, ends = bounds[:-1], bounds[1:]
+    codes = automaton.byte_class[data]
+    cut = ends - starts > 4 * LANE_BYTES
+    state, found = _advance(automaton, codes, starts, np.where(cut, starts + LANE_BYTES, ends), np.zeros(len(starts), np.int32))
+    pieces = [(lane, at) for lane in np.flatnonzero(cut).tolist()
+              for at in range(int(starts[lane]) + LANE_BYTES, int(ends[lane]), LANE_BYTES)]
+    if pieces:
+        lane, first = np.array(pieces).T
+        last = np.minimum(first + LANE_BYTES, ends[lane])
+        read: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        new = np.unique(state[cut])
+        while len(new):
+            left, bits = _advance(automaton, codes, np.tile(first, len(new)), np.tile(last, len(new)), np.repeat(new, len(first)))
+            read |= zip(new.tolist(), zip(left.reshape(len(new), -1), bits.reshape(len(new), -1)))
+            new = np.setdiff1d(left, list(read)).astype(np.int32)
+        for i, (own, _) in enumerate(pieces):
+            left, bits = read[int(state[own])]
+            state[own] = left[i]
+            found[own] |= bits[i]
     hit = np.flatnonzero(found)
-    return sorted(zip(starts[hit].tolist(), ends[hit].tolist(), found[hit].tolist()))
+    return list(zip(starts[hit].tolist(), ends[hit].tolist(), found[hit].tolist()))
 
 
 def find_spans(texts: Sequence[str | None], rules: Sequence[Rule], automaton: Automaton) -> list[list[tuple[int, int, int]]]:
@@ -225,7 +251,10 @@ def find_spans(texts: Sequence[str | None], rules: Sequence[Rule], automaton: Au
         joined = SEPARATOR.join(block) + SEPARATOR
         data = np.frombuffer(joined, np.uint8)
         begins = np.cumsum([0, *(len(b) + 1 for b in block)])
-        for lo, hi, bits in scan_lanes(automaton, data):
+        lanes = scan_lanes(automaton, data)
+        # Code points begun up to each byte; continuation bytes begin none.
+        begun = np.cumsum((data & 0xC0) != 0x80, dtype=np.int64) if lanes else None
+        for lo, hi, bits in lanes:
             for k, rule in enumerate(rules):
                 if not bits >> k & 1:
                     continue
@@ -233,8 +262,7 @@ def find_spans(texts: Sequence[str | None], rules: Sequence[Rule], automaton: Au
                     if m.end(rule.group) - m.start(rule.group) < rule.shortest:
                         continue
                     doc = int(np.searchsorted(begins, m.start(), side="right")) - 1
-                    before = joined[begins[doc]:m.start()].decode("utf-8", "replace")
-                    start = len(before)
+                    start = int(begun[m.start()] - begun[begins[doc]])
                     spans[first + doc].append((start, k, start + len(m[0])))
 
     for i, text in enumerate(texts):
