@@ -23,25 +23,33 @@ from userfeed.session import checkpoint_root
 from userfeed.sources.tables import read_table
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row``, which tells rows apart whose ids are null or repeated; written, so that all readings agree."""
-    return saved(docs.withColumn("row", F.monotonically_increasing_id()))
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a further column that tells rows apart whose ids are null or repeated, and that column's name.
+
+    The rows are written, so that all readings agree on their numbers.
+    """
+    name = "row"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return saved(docs.withColumn(name, F.monotonically_increasing_id())), name
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters or between two languages go."""
-    named = identify(docs, train(docs))
-    return named.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select(*docs.columns)
+    # Under numbers, no column can clash with a result's.
+    plain = docs.toDF(*map(str, range(len(docs.columns))))
+    named = identify(plain, train(docs), text_col=str(docs.columns.index("text")))
+    return named.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select(*plain.columns).toDF(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near copies, and every document without one."""
-    rows = numbered(docs)
-    alike = similar_documents(rows, id_col="row").where("n_links > 0").select(F.col("doc_id").alias("row"), "class_id")
-    alike = cut_lineage(alike.join(rows.select("row", "doc_id"), "row"))
-    first = alike.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
-    copies = alike.join(first, "class_id").where("row <> first.row").select("row")
-    return rows.join(copies, "row", "left_anti").select(*docs.columns)
+    rows, row = numbered(docs)
+    alike = similar_documents(rows, id_col=row).where("n_links > 0").select(F.col("doc_id").alias(row), "class_id")
+    alike = cut_lineage(alike.join(rows.select(row, "doc_id"), row))
+    first = alike.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col(row).alias("row"))).alias("first"))
+    copies = alike.join(first, "class_id").where(F.col(row) != F.col("first.row")).select(row)
+    return rows.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,9 +59,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, each as often as it takes them."""
-    rows = numbered(docs)
-    copies = mix_sources(rows, keep=["row"]).where("copies > 0").select("row", "copies")
-    return rows.join(copies, "row").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
+    rows, row = numbered(docs)
+    mix = mix_sources(rows, keep=[row]).where("copies > 0")
+    taken = mix.select(row, F.explode(F.sequence(F.lit(1), "copies"))).select(row)
+    return rows.join(taken, row).select(*docs.columns)
 
 
 def pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
