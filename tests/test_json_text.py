@@ -11,7 +11,7 @@ from userfeed.functions import json_text as J
 from userfeed.operators import deliveries as D
 from userfeed.operators import flatten as FL
 from userfeed.plans.redaction import redact_bodies, redact_snapshots
-from userfeed.sinks.storage import Warehouse, replace_partitions
+from userfeed.sinks.storage import Warehouse
 
 VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text(max_size=5) | st.sampled_from(['"', "\\", 'a"}', "[,:"]),
@@ -89,10 +89,13 @@ def test_stored_snapshots_hold_no_password(spark, scratch):
     rows = spark.createDataFrame(
         [(1, 1, body), (2, 2, '{"users":"made-up"}'), (3, 3, None)], "source_id long, payload_id long, body string").selectExpr(
         "*", "date'2026-01-01' AS load_date", "timestamp_ntz'2026-01-01 00:00:00' AS fetched_at")
-    replace_partitions(rows, wh.snapshots, "load_date")
+    wh.add("snapshots", rows.withColumn("fetched_at", F.expr("fetched_at - INTERVAL 1 DAY")))  # replaced by the next
+    wh.replace("snapshots", rows)
     got = {r.payload_id: (r.body, r.removed) for r in redact_snapshots(spark, wh).collect()}
     assert got == {1: ('{"users":[{"id":1.50,"b":{"password":"stays"}},7],"total":170.0}', 1), 2: (None, None), 3: (None, None)}
     assert {r.payload_id: r.body for r in wh.read(spark, "snapshots").collect()} == {k: v[0] for k, v in got.items()}
+    bodies = [r.body for r in wh.stored_snapshots(spark).collect()]
+    assert len(bodies) == 6 and not any(b and '"made-up"' in b for b in bodies)
 
 
 def test_redaction_changes_no_other_leaf(spark, data_dir):

@@ -10,7 +10,7 @@ from userfeed.plans.daily import land_snapshot
 from userfeed.plans.loading import history
 from userfeed.plans.retention import expire_inactive_people
 from userfeed.schema import USERS_SCHEMA
-from userfeed.sinks.storage import Warehouse, replace_partitions
+from userfeed.sinks.storage import Warehouse
 from userfeed.sources.tables import read_table
 
 AS_OF = dt.date(2026, 6, 30)
@@ -26,7 +26,7 @@ def test_only_inactive_people_go(spark, scratch):
     rows = [(1, OLD, '{"users":[ {"id":"1","x":1.50}, {"id":3.7},7,{"x":[{"id":1}]}, {"id":4} ],"total":1.0}'), (2, LAST_KEPT, '{"users":[{"id":9}]}'),
             (3, OLD, '{"users":{"id":1}}'), (4, LAST_KEPT, "{"), (5, OLD, None), (6, OLD, '{"users":[{"id":4}]}')]
     snaps = spark.createDataFrame([(k, k, day, body) for k, day, body in rows], "source_id long, payload_id long, load_date date, body string")
-    replace_partitions(snaps.withColumn("fetched_at", F.lit("2026-01-01 00:00:00").cast("timestamp_ntz")), wh.snapshots, "load_date")
+    wh.replace("snapshots", snaps.withColumn("fetched_at", F.lit("2026-01-01 00:00:00").cast("timestamp_ntz")))
 
     assert {tuple(r) for r in expire_inactive_people(spark, wh, kept, AS_OF).collect()} == {(1, OLD, 2, 1), (2, OLD, 1, 0), (4, OLD, 0, 2)}
     assert {r.id for r in kept.read(spark, "users").collect()} == {4, 5}

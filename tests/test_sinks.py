@@ -31,7 +31,7 @@ def test_csv_round_trip(spark, scratch):
     p = _payloads(spark, bodies).withColumn("source_id", F.col("payload_id"))
     wh = Warehouse(scratch)
     cells, width = export_flat_csv(spark, wh, D.current_deliveries(p))
-    back = csv_export.read_csv_cells(spark, wh.exports)
+    back = csv_export.read_csv_cells(spark, wh.date_folders(spark, "exports"))
     want = sorted(tuple(r) for r in cells.collect())
     got = sorted(tuple(r) for r in back.collect())
     assert got == want
@@ -42,7 +42,7 @@ def test_csv_round_trip(spark, scratch):
     assert {r[3] for r in got} >= {"Case", "case"}
     # A rerun of the same dates replaces the files instead of adding to them.
     export_flat_csv(spark, wh, D.current_deliveries(p))
-    assert csv_export.read_csv_cells(spark, wh.exports).count() == len(got)
+    assert csv_export.read_csv_cells(spark, wh.date_folders(spark, "exports")).count() == len(got)
 
 
 def test_csv_keeps_an_empty_key_and_many_columns(spark, scratch):
@@ -81,7 +81,7 @@ def test_snapshot_keeps_latest_fetch_and_replaces(spark, scratch):
     assert got == {(7, 1): (3, "tie-larger-id"), (8, 2): (4, "late")}
     again = land_snapshot(spark, wh, p.where("payload_id = 1"), dt.date(2026, 1, 1)).collect()
     assert [(r.payload_id, r.body) for r in again] == [(1, "first")]
-    assert spark.read.parquet(wh.snapshots).count() == 2
+    assert wh.read(spark, "snapshots").count() == 2
 
 
 def test_summary_file_round_trip(spark, scratch):

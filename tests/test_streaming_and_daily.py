@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from userfeed.operators import deliveries as D
@@ -93,7 +94,7 @@ def test_half_written_states_are_written_again(spark, scratch):
     inbox = f"{scratch}/inbox"
     wh = Warehouse(f"{scratch}/wh")
     # Folders as a job leaves them that was stopped during its first write.
-    for name in ("users", "summary", "history_counts", "history_id", "user_counts", "user_loads", "backfill_progress"):
+    for name in ("users", "summary", "history_counts", "history_id", "user_counts", "changes", "backfill_progress"):
         os.makedirs(f"{wh.path(name)}/_temporary/0")
     hist = spark.createDataFrame([(4, 1, dt.date(2025, 12, 31))], "id long, users_id int, date_insertion date")
     hist = spark.createDataFrame([], USERS_SCHEMA).unionByName(hist, allowMissingColumns=True)
@@ -117,14 +118,57 @@ def test_corrected_rerun_leaves_nothing_of_the_bad_run(spark, scratch):
     def run(*bodies):
         rows = [(i, i, day, dt.datetime(2026, 1, 1, 8), 200, "json", b) for i, b in enumerate(bodies)]
         run_daily(spark, wh, spark.createDataFrame(rows, PAYLOADS_SCHEMA), hist, archive, day, cost=4)
-        return [spark.read.parquet(wh.quarantine).count(), spark.read.parquet(wh.path("export_skipped")).count(),
-                len(spark.read.text(wh.exports).where("value <> ''").collect()), wh.read(spark, "users").count()]
+        files = list(wh.date_folders(spark, "exports").values())
+        return [wh.read(spark, "quarantine").count(), wh.read(spark, "export_skipped").count(),
+                spark.read.text(files).count() if files else 0, wh.read(spark, "users").count()]
 
     assert run(body(2, ["x"]), "{broken") == [2, 1, 3, 2]
     assert run(body(1), body(2)) == [0, 0, 4, 3]
     assert run("{broken", "[]") == [2, 2, 0, 0]
 
 
+def test_a_run_that_stops_before_its_end_changes_nothing(spark, scratch, monkeypatch):
+    wh = Warehouse(scratch)
+    hist = spark.createDataFrame([], USERS_SCHEMA)
+    archive = spark.createDataFrame([(1, "old", dt.date(2025, 1, 1))], "id long, registers string, date_insert date")
+    day = dt.date(2026, 1, 1)
+
+    def run(*bodies):
+        rows = [(i, i, day, dt.datetime(2026, 1, 1, 8), 200, "json", b) for i, b in enumerate(bodies)]
+        run_daily(spark, wh, spark.createDataFrame(rows, PAYLOADS_SCHEMA), hist, archive, day, cost=4)
+
+    def results():
+        tables = {name: sorted(map(str, wh.read(spark, name).collect())) for name in (
+            "snapshots", "quarantine", "export_skipped", "users", "summary")}
+        files = [*wh.date_folders(spark, "exports").values(), wh.summaries]
+        return tables | {"counts": sorted(map(str, wh.user_counts(spark).collect())),
+                         "files": [r.value for f in files for r in spark.read.text(f).collect()]}
+
+    run(body(2, ["x"]), "{broken")
+    before = results()
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run(body(5), "[]")
+    assert results() == before
+    run(body(5), "[]")
+    after = results()
+    assert len(after["users"]) == 5 and len(after["quarantine"]) == 1 and all(after[k] != before[k] for k in before)
+
+
+def test_streamed_snapshots_are_appended_and_compacted(spark, scratch):
+    inbox, wh = f"{scratch}/inbox", Warehouse(f"{scratch}/wh")
+    write_inbox(spark, inbox, ROWS, 0)
+    got = sorted(map(tuple, S.stream_land_snapshots(spark, stream(spark, inbox), wh).collect()))
+    assert [r[2] for r in got] == [5, 2, 6, 4]
+    # Two files a batch: each batch leaves its newest delivery of a feed and day, replaced or not.
+    assert sorted(r.payload_id for r in wh.stored_snapshots(spark).collect()) == [1, 2, 3, 3, 4, 5, 6]
+    wh.compact_snapshots(spark)
+    columns = ["source_id", "load_date", "payload_id", "fetched_at", "body"]
+    assert sorted(map(tuple, wh.read(spark, "snapshots").select(*columns).collect())) == got
+    assert wh.changes(spark, "snapshots").count() == 5
+
+
 def test_append_keeps_every_row_and_dates_it(spark, scratch):
     hist = spark.createDataFrame([(4, 0, dt.date(2026, 1, 1))], "id long, users_id int, date_insertion date")
     hist = spark.createDataFrame([], USERS_SCHEMA).unionByName(hist, allowMissingColumns=True)
@@ -151,7 +195,7 @@ def test_daily_rerun_replaces_outputs(spark, scratch):
     users = wh.read(spark, "users")
     assert users.count() == 1
     assert users.where(F.col("users_password").startswith("$2a$04$")).count() == 1
-    assert spark.read.parquet(wh.summary).where("date_insert = '2026-01-01'").count() == len(first)
+    assert wh.read(spark, "summary").where("date_insert = '2026-01-01'").count() == len(first)
 
 
 def test_empty_run_date_clears_its_rows(spark, scratch):

@@ -10,7 +10,7 @@ from userfeed.operators.coverage import missing_ranges
 from userfeed.operators.keys import max_id
 from userfeed.plans.daily import SNAPSHOT_COLUMNS
 from userfeed.plans.loading import DEFAULT_RUN_DATE, as_date
-from userfeed.sinks.storage import Warehouse, path_exists, replace_partitions
+from userfeed.sinks.storage import Warehouse
 from userfeed.sources.fetch import fetch_payloads
 from userfeed.sources.tables import read_table
 
@@ -40,16 +40,13 @@ def download_snapshots(spark: SparkSession, wh: Warehouse, feeds: DataFrame, run
     fetches = f"{wh.path('fetches')}/fetch_date={run_date.isoformat()}"
     fetch_payloads(enabled, timeout=timeout, retries=retries).write.mode("overwrite").parquet(fetches)
     got = spark.read.parquet(fetches)
-    start = max_id(wh.read(spark, "snapshots"), "payload_id") if path_exists(spark, wh.snapshots) else 0
+    start = max_id(wh.read(spark, "snapshots"), "payload_id")
     # One row per enabled feed (a registry-sized table), numbered in source order.
     numbered = got.withColumn(
         "payload_id", (F.lit(start) + F.row_number().over(Window.orderBy("source_id"))).cast("long")
     ).withColumn("load_date", F.lit(run_date))
     fresh = numbered.where(F.col("error").isNull() & F.col("body").isNotNull()).select(*SNAPSHOT_COLUMNS)
-    if path_exists(spark, wh.snapshots):
-        landed = wh.read(spark, "snapshots").where(F.col("load_date") == F.lit(run_date))
-        fresh = fresh.unionByName(landed.join(fresh, "source_id", "left_anti").select(*SNAPSHOT_COLUMNS))
-    replace_partitions(fresh, wh.snapshots, "load_date")
+    wh.add("snapshots", fresh)
     now = wh.read(spark, "snapshots").where(F.col("load_date") == F.lit(run_date)).select(*SNAPSHOT_COLUMNS)
     return got.select("source_id", "http_status", "error", "attempts").join(now, "source_id", "left")
 

@@ -21,7 +21,7 @@ from userfeed.operators import deliveries as D
 from userfeed.operators.keys import assign_ids, max_id
 from userfeed.operators.records import project_users
 from userfeed.schema import USERS_COLUMNS
-from userfeed.sinks.storage import Warehouse, replace_partition, replace_partitions
+from userfeed.sinks.storage import Warehouse
 from userfeed.sources.tables import read_table
 
 DEFAULT_RUN_DATE = dt.date(2026, 3, 2)
@@ -111,10 +111,7 @@ def write_quarantine(wh: Warehouse, records: DataFrame, enveloped: DataFrame, ru
     quarantine goes even when nothing is rejected now.
     """
     rejected = D.quarantine(enveloped, records).join(enveloped.select("payload_id", "load_date"), "payload_id")
-    if run_date is None:
-        replace_partitions(rejected, wh.quarantine, "load_date")
-    else:
-        replace_partition(rejected, wh.quarantine, "load_date", as_date(run_date).isoformat())
+    wh.replace("quarantine", rejected, *([] if run_date is None else [as_date(run_date)]))
 
 
 def append_users(spark: SparkSession, wh: Warehouse, payloads: DataFrame, history: DataFrame,

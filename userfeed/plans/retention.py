@@ -20,7 +20,7 @@ from userfeed.operators.deliveries import ENVELOPE_KEY, with_envelope
 from userfeed.operators.records import field_value
 from userfeed.plans.daily import SNAPSHOT_COLUMNS, land_snapshot
 from userfeed.plans.loading import as_date, history
-from userfeed.sinks.storage import Warehouse, replace_partitions
+from userfeed.sinks.storage import Warehouse
 from userfeed.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
@@ -89,7 +89,7 @@ def expire_inactive_people(spark: SparkSession, wh: Warehouse, kept: Warehouse,
     people = spark.read.parquet(f"{folder}/people")
     inactive_people(users, people, as_of, keep_days).write.parquet(f"{folder}/expired")
     expired = spark.read.parquet(f"{folder}/expired")
-    replace_partitions(without_records(snapshots, people, expired, as_of, keep_days), kept.snapshots, "load_date")
+    kept.replace("snapshots", without_records(snapshots, people, expired, as_of, keep_days))
     kept.add_users(users.join(expired.select("users_id"), "users_id", "left_anti").select(*users.columns), "kept-people")
     return expired
 
