@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userfeed.llm.lineage import cut_lineage, release_shuffles, saved
+from userfeed.llm.lineage import cut_lineage, release_shuffles, saved, saved_meanwhile
 from userfeed.sources.tables import read_table
 
 LENGTH = 50
@@ -128,7 +128,7 @@ def _anchors_of(texts: DataFrame, length: int) -> DataFrame:
     def keys(column: pd.Series) -> pd.Series:
         return pd.Series([np.unique(anchors(t.encode(), length)[0]).view(np.int64) for t in column], dtype=object)
 
-    return saved(texts.select("doc_id", keys.asNondeterministic()("text").alias("keys")))
+    return texts.select("doc_id", keys.asNondeterministic()("text").alias("keys"))
 
 
 def _shared_anchors(held: DataFrame) -> DataFrame:
@@ -210,7 +210,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").cast("long").alias("size"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = cut_lineage(digests.join(first, "digest").where("doc_id > first").select("doc_id", "size"))
-    told = _shared_anchors(_anchors_of(texts, length)).join(copies, "doc_id", "left_anti")
+    # All anchors take about half the texts' size on disk; only the shared ones are needed later.
+    with saved_meanwhile(_anchors_of(texts, length)) as held:
+        told = _shared_anchors(held).join(copies, "doc_id", "left_anti")
     release_shuffles(spark)
     found = _passages(texts, told, length)
     release_shuffles(spark)
