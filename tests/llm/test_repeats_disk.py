@@ -19,3 +19,14 @@ def test_anchors_of_one_document_leave_no_files(spark):
     before = size(folder)
     assert repeats.remove_repeats(docs).where("n_removed > 0").isEmpty()
     assert size(folder) - before < letters.size / 5
+
+
+def test_shared_passages_leave_no_files(spark):
+    letters = np.random.default_rng(6).integers(97, 123, (50, 10_000)).astype(np.uint8)
+    # Each text comes twice with another first letter, so all but that is a passage of an earlier document.
+    docs = spark.createDataFrame([(i, f"{i % 2}{bytes(letters[i // 2]).decode()}") for i in range(100)], "doc_id long, text string")
+    folder = shared_folder(spark)
+    before = size(folder)
+    assert repeats.remove_repeats(docs).where("n_removed = 10000").count() == 50
+    # Only the spans stay, no copy of the passages.
+    assert size(folder) - before < letters.size

@@ -17,6 +17,7 @@ the same wherever the string occurs, and neighbouring strings mostly share their
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
@@ -136,7 +137,7 @@ def _shared_anchors(held: DataFrame) -> DataFrame:
     # Dealt by key once, for counting and for filtering.
     each = held.select("doc_id", F.explode("keys").alias("key")).repartition("key")
     shared = each.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return saved(each.join(shared.select("key"), "key", "left_semi").groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
+    return each.join(shared.select("key"), "key", "left_semi").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
 def _passages(texts: DataFrame, told: DataFrame, length: int) -> DataFrame:
@@ -154,7 +155,7 @@ def _passages(texts: DataFrame, told: DataFrame, length: int) -> DataFrame:
                 rows += [(doc_id, k, passage, at) for (k, passage), at in places.items()]
             yield pd.DataFrame(rows, columns=["doc_id", "key", "passage", "places"])
 
-    return saved(texts.join(told, "doc_id").mapInPandas(cut, "doc_id long, key long, passage binary, places array<long>"))
+    return texts.join(told, "doc_id").mapInPandas(cut, "doc_id long, key long, passage binary, places array<long>")
 
 
 def _spread_crowded(found: DataFrame, length: int) -> DataFrame:
@@ -176,7 +177,6 @@ def _passage_spans(found: DataFrame, length: int) -> DataFrame:
     """doc_id with starts and ends of what smaller documents hold of its passages."""
     found = _spread_crowded(found, length)
     name = F.xxhash64("passage").alias("name")
-    distinct = found.groupBy("key", "passage").agg(F.min("doc_id").alias("doc_id"))
     parts = max(1, -(-found.count() // PART_PASSAGES))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,8 +187,12 @@ def _passage_spans(found: DataFrame, length: int) -> DataFrame:
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "name": pdf["name"],
                                 "starts": [s for s, _ in spans], "ends": [e for _, e in spans]})
 
-    scanned = distinct.select("key", "doc_id", name, "passage").repartition(parts, "key").sortWithinPartitions("doc_id").mapInPandas(
-        scan, "doc_id long, name long, starts array<long>, ends array<long>")
+    # Written between its two shuffles, so that the files of the first can go before the second.
+    with saved_meanwhile(found.groupBy("key", "passage").agg(F.min("doc_id").alias("doc_id"))) as distinct:
+        release_shuffles(found.sparkSession)
+        scanned = saved(distinct.select("key", "doc_id", name, "passage").repartition(parts, "key").sortWithinPartitions("doc_id").mapInPandas(
+            scan, "doc_id long, name long, starts array<long>, ends array<long>"))
+    release_shuffles(found.sparkSession)
     # The first document with a passage takes the scan's spans; for every later one all of it is repeated.
     spread = lambda column, whole: F.flatten(F.transform("places", lambda at: F.transform(
         F.coalesce(column, F.array(whole)), lambda x: x + at)))
@@ -210,13 +214,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").cast("long").alias("size"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = cut_lineage(digests.join(first, "digest").where("doc_id > first").select("doc_id", "size"))
-    # All anchors take about half the texts' size on disk; only the shared ones are needed later.
-    with saved_meanwhile(_anchors_of(texts, length)) as held:
-        told = _shared_anchors(held).join(copies, "doc_id", "left_anti")
-    release_shuffles(spark)
-    found = _passages(texts, told, length)
-    release_shuffles(spark)
-    spans = _passage_spans(found, length)
+    # All anchors take about half the texts' size on disk, and the passages more. Each table goes once the next is written.
+    with ExitStack() as until_spans:
+        with ExitStack() as until_passages:
+            with saved_meanwhile(_anchors_of(texts, length)) as held:
+                told = until_passages.enter_context(saved_meanwhile(_shared_anchors(held).join(copies, "doc_id", "left_anti")))
+            release_shuffles(spark)
+            found = until_spans.enter_context(saved_meanwhile(_passages(texts, told, length)))
+        release_shuffles(spark)
+        spans = _passage_spans(found, length)
     release_shuffles(spark)
     return spans.unionByName(copies.select("doc_id", F.array(F.lit(0).cast("long")).alias("starts"), F.array("size").alias("ends")))
 
