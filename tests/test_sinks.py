@@ -47,10 +47,11 @@ def test_csv_round_trip(spark, scratch):
 
 def test_csv_keeps_an_empty_key_and_many_columns(spark, scratch):
     recs = [{"": "nameless", "a": 1}, {f"k{i:05d}": i for i in range(25_000)}]
-    cells, width = export_flat_csv(spark, Warehouse(scratch), D.current_deliveries(
+    wh = Warehouse(scratch)
+    cells, width = export_flat_csv(spark, wh, D.current_deliveries(
         _payloads(spark, [json.dumps({"users": recs})])))
     assert width == 25_002
-    got = {(r.pos, r.path): r.cell for r in csv_export.read_csv_cells(spark, f"{scratch}/exports").collect()}
+    got = {(r.pos, r.path): r.cell for r in csv_export.read_csv_cells(spark, wh.date_folders(spark, "exports")).collect()}
     assert got == {(r.pos, r.path): r.cell for r in cells.collect()}
     assert got[(0, "")] == "nameless" and got[(1, "")] == "" and got[(1, "k00299")] == "299"
 
@@ -62,7 +63,7 @@ def test_csv_parts_join_to_one_file(spark, scratch):
         export_flat_csv(spark, Warehouse(scratch), D.current_deliveries(p))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    parts = sorted(glob.glob(f"{scratch}/exports/load_date=*/part-*"))
+    parts = sorted(glob.glob(f"{scratch}/exports/load=*/load_date=*/part-*"))
     joined = "".join(open(f, encoding="utf-8").read() for f in parts)
     assert len(parts) > 1
     assert joined.splitlines() == ["payload_id,pos,v"] + [f"1,{i},{i}" for i in range(500)]
