@@ -57,9 +57,16 @@ def test_a_common_line_is_shared_by_many_tasks(spark, monkeypatch):
              for _ in range(100)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     scanned, deal = [], repeats._spread_crowded
-    monkeypatch.setattr(repeats, "_spread_crowded", lambda *a: scanned.append(deal(*a)) or scanned[-1])
+
+    def dealt(*args):
+        # Counted here, since the passages are deleted once their spans are known.
+        passages = deal(*args)
+        scanned.append(passages.select("key", "passage").distinct().groupBy("key").count().collect())
+        return passages
+
+    monkeypatch.setattr(repeats, "_spread_crowded", dealt)
     found = {r["doc_id"]: r["n_removed"] for r in repeats.remove_repeats(docs).collect()}
-    assert max(r["count"] for r in scanned[0].select("key", "passage").distinct().groupBy("key").count().collect()) <= 20
+    assert max(r["count"] for r in scanned[0]) <= 20
     seen = set()
     for i, text in enumerate(texts):
         strings = [text[j:j + 50] for j in range(len(text) - 49)]

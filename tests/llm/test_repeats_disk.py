@@ -1,8 +1,9 @@
-"""What the removal of repeated passages leaves on disk."""
+"""What the removal of repeated passages finds in a batch, and what it leaves on disk."""
 
 import os
 
 import numpy as np
+import pyarrow as pa
 
 from userfeed.llm import repeats
 from userfeed.session import shared_folder
@@ -30,3 +31,22 @@ def test_shared_passages_leave_no_files(spark):
     assert repeats.remove_repeats(docs).where("n_removed = 10000").count() == 50
     # Only the spans stay, no copy of the passages.
     assert size(folder) - before < letters.size
+
+
+def test_spans_of_many_passages_at_once():
+    rng = np.random.default_rng(7)
+    # Made-up passages over two letters, so that many of their strings are equal; some batches are empty.
+    family, earlier = repeats.SuffixFamily(5), {}
+    for batch in (40, 0, 1, 60):
+        docs = np.sort(rng.integers(0, 30, batch)) + 30 * len(family.levels)
+        passages = [bytes(rng.integers(97, 99, size).astype(np.uint8)) for size in rng.integers(5, 20, batch)]
+        for doc, passage in zip(docs.tolist(), passages):
+            for at in range(len(passage) - 4):
+                earlier[passage[at:at + 5]] = min(doc, earlier.get(passage[at:at + 5], doc))
+        text, sizes = repeats._bytes_of(pa.array([b"sliced off", *passages], pa.binary())[1:])
+        starts, ends, bounds = repeats._spans(family.scan_and_add(text, sizes, docs), sizes - 4, 5)
+        assert len(bounds) == batch + 1
+        for i, (doc, passage) in enumerate(zip(docs.tolist(), passages)):
+            covered = {at + k for at in range(len(passage) - 4) if earlier[passage[at:at + 5]] < doc for k in range(5)}
+            spans = list(zip(starts[bounds[i]:bounds[i + 1]].tolist(), ends[bounds[i]:bounds[i + 1]].tolist()))
+            assert {x for a, b in spans for x in range(a, b)} == covered

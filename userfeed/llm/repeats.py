@@ -21,6 +21,7 @@ from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ PART_PASSAGES = 60_000
 #: An anchor with more distinct passages than this is shared by many tasks.
 ANCHOR_PASSAGES = 5_000
 BLOCK_BYTES = 1 << 19
+#: Passages are sorted and scanned by so many bytes at a time.
+BATCH_BYTES = 2 << 20
 _ODD = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -66,17 +69,16 @@ class SuffixFamily:
         self.length = length
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def scan_and_add(self, passages: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
-        """For each passage, which of its strings a smaller document holds; then the batch joins the family.
+    def scan_and_add(self, text: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """For each string of each passage, whether a smaller document holds it; then the batch joins the family.
 
-        Passages come in ascending order of ``docs``.
+        ``text`` holds the bytes of passages of the given ``sizes``, in ascending order of ``docs``.
         """
-        if not passages:
-            return []
-        counts = np.array([len(p) - self.length + 1 for p in passages])
-        begins = np.cumsum([0, *(len(p) for p in passages[:-1])])
-        at = np.repeat(begins - np.cumsum(np.r_[0, counts[:-1]]), counts) + np.arange(counts.sum())
-        text = np.frombuffer(b"".join(passages), np.uint8)
+        if not len(sizes):
+            return np.zeros(0, bool)
+        counts = sizes - self.length + 1
+        # Each passage skips the starts of its last strings, which would reach into the next.
+        at = np.arange(counts.sum()) + np.repeat(np.arange(len(sizes)) * (self.length - 1), counts)
         strings = np.lib.stride_tricks.sliding_window_view(text, self.length)[at].view(f"S{self.length}").ravel()
         owner = np.repeat(docs, counts)
         order = np.argsort(strings, kind="stable")
@@ -90,26 +92,43 @@ class SuffixFamily:
         repeated = np.empty(len(strings), bool)
         repeated[order] = smallest[np.cumsum(fresh) - 1] < owner[order]
         self._add(unique, first)
-        return np.split(repeated, np.cumsum(counts)[:-1])
+        return repeated
 
     def _add(self, strings: np.ndarray, docs: np.ndarray) -> None:
         while self.levels and len(self.levels[-1][0]) <= 2 * len(strings):
             older, holders = self.levels.pop()
             # Two sorted runs: a stable sort merges them, the older entry of equal strings first.
-            order = np.argsort(np.concatenate([older, strings]), kind="stable")
-            merged = np.concatenate([older, strings])[order]
+            both = np.concatenate([older, strings])
+            order = np.argsort(both, kind="stable")
+            merged = both[order]
             fresh = np.r_[True, merged[1:] != merged[:-1]]
             strings, docs = merged[fresh], np.concatenate([holders, docs])[order][fresh]
         self.levels.append((strings, docs))
 
 
-def _spans(repeated: np.ndarray, length: int) -> tuple[list[int], list[int]]:
-    """Starts and ends of the bytes covered by repeated strings."""
+def _spans(repeated: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the bytes that repeated strings cover in passages of ``counts`` strings each.
+
+    The third array tells where the spans of each passage begin among these, and where the last ones end.
+    """
     at = np.flatnonzero(repeated)
-    if not len(at):
-        return [], []
-    cut = np.flatnonzero(np.diff(at) > length)
-    return at[np.r_[0, cut + 1]].tolist(), (at[np.r_[cut, len(at) - 1]] + length).tolist()
+    passage = np.repeat(np.arange(len(counts)), counts)[at]
+    at -= (np.cumsum(counts) - counts)[passage]
+    opens, closes = np.ones(len(at), bool), np.ones(len(at), bool)
+    opens[1:] = closes[:-1] = (passage[1:] != passage[:-1]) | (np.diff(at) > length)
+    return at[opens], at[closes] + length, np.searchsorted(passage[opens], np.arange(len(counts) + 1))
+
+
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """An Arrow column of lists of whole numbers, cut from ``values`` at ``bounds``."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int64()))
+
+
+def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of an Arrow column of binaries without nulls, and the size of each."""
+    column = column.cast(pa.large_binary())
+    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], np.uint8)[bounds[0]:bounds[-1]], np.diff(bounds)
 
 
 def _cover(starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
@@ -137,25 +156,40 @@ def _shared_anchors(held: DataFrame) -> DataFrame:
     # Dealt by key once, for counting and for filtering.
     each = held.select("doc_id", F.explode("keys").alias("key")).repartition("key")
     shared = each.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return each.join(shared.select("key"), "key", "left_semi").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    return each.join(shared.select("key").hint("shuffle_hash"), "key", "left_semi").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
 def _passages(texts: DataFrame, told: DataFrame, length: int) -> DataFrame:
     """The distinct passages around the given anchors of each document, and where they start in it."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for doc_id, text, wanted in zip(pdf["doc_id"], pdf["text"], pdf["keys"]):
-                data = text.encode()
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, keys, passages, places, sizes = [], [], [], [], []
+            for doc_id, data, wanted in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["keys"]):
                 key, low, high = anchors(data, length)
-                on = np.isin(key, np.asarray(wanted, np.int64).view(np.uint64))
-                places: dict[tuple[int, bytes], list[int]] = {}
-                for k, a, b in zip(key[on].view(np.int64).tolist(), low[on].tolist(), high[on].tolist()):
-                    places.setdefault((k, data[a:b + length]), []).append(a)
-                rows += [(doc_id, k, passage, at) for (k, passage), at in places.items()]
-            yield pd.DataFrame(rows, columns=["doc_id", "key", "passage", "places"])
-
-    return texts.join(told, "doc_id").mapInPandas(cut, "doc_id long, key long, passage binary, places array<long>")
+                key = key.view(np.int64)
+                on = np.isin(key, wanted.values.to_numpy())
+                key, low = key[on].tolist(), low[on].tolist()
+                found = [data[a:b] for a, b in zip(low, (high[on] + length).tolist())]
+                if len(set(key)) == len(key):
+                    places += low
+                    sizes += [1] * len(low)
+                else:
+                    again: dict[tuple[int, bytes], list[int]] = {}
+                    for name, a in zip(zip(key, found), low):
+                        again.setdefault(name, []).append(a)
+                    key, found = zip(*again)
+                    for starts in again.values():
+                        places += starts
+                        sizes.append(len(starts))
+                owners += [doc_id] * len(key)
+                keys += key
+                passages += found
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(owners, pa.int64()), pa.array(keys, pa.int64()), pa.array(passages, pa.binary()),
+                 _lists(places, np.cumsum([0, *sizes]))], ["doc_id", "key", "passage", "places"])
+
+    return texts.join(told, "doc_id").select("doc_id", "text", "keys").mapInArrow(
+        cut, "doc_id long, key long, passage binary, places array<long>")
 
 
 def _spread_crowded(found: DataFrame, length: int) -> DataFrame:
@@ -179,18 +213,30 @@ def _passage_spans(found: DataFrame, length: int) -> DataFrame:
     name = F.xxhash64("passage").alias("name")
     parts = max(1, -(-found.count() // PART_PASSAGES))
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family = SuffixFamily(length)
-        for pdf in batches:
-            marks = family.scan_and_add([bytes(p) for p in pdf["passage"]], pdf["doc_id"].to_numpy())
-            spans = [_spans(m, length) for m in marks]
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], "name": pdf["name"],
-                                "starts": [s for s, _ in spans], "ends": [e for _, e in spans]})
+
+        def scanned(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+            rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+            text, sizes = _bytes_of(rows["passage"])
+            starts, ends, bounds = _spans(family.scan_and_add(text, sizes, rows["doc_id"].to_numpy()), sizes - length + 1, length)
+            return pa.RecordBatch.from_arrays(
+                [rows["doc_id"], rows["name"], _lists(starts, bounds), _lists(ends, bounds)], ["doc_id", "name", "starts", "ends"])
+
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if batch.num_rows:
+                waiting.append(batch)
+            if sum(part.nbytes for part in waiting) >= BATCH_BYTES:
+                yield scanned(waiting)
+                waiting = []
+        if waiting:
+            yield scanned(waiting)
 
     # Written between its two shuffles, so that the files of the first can go before the second.
     with saved_meanwhile(found.groupBy("key", "passage").agg(F.min("doc_id").alias("doc_id"))) as distinct:
         release_shuffles(found.sparkSession)
-        scanned = saved(distinct.select("key", "doc_id", name, "passage").repartition(parts, "key").sortWithinPartitions("doc_id").mapInPandas(
+        scanned = saved(distinct.select("key", "doc_id", name, "passage").repartition(parts, "key").sortWithinPartitions("doc_id").mapInArrow(
             scan, "doc_id long, name long, starts array<long>, ends array<long>"))
     release_shuffles(found.sparkSession)
     # The first document with a passage takes the scan's spans; for every later one all of it is repeated.
