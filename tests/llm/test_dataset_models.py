@@ -5,12 +5,14 @@ import random
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
+from pathlib import Path
 from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
 from userfeed.llm import backoff, manifest, resampling
+from userfeed.session import shared_folder
 
 TEXTS = [None, "", " ", "\n\n  x  \n", "a", "word " * 3000, "Ünïcode 漢字 😀 Tail", "A b", "A b", "12345 !!", "x" * 5000, "a\x7fb_c\x0bd"]
 
@@ -184,3 +186,12 @@ def test_backoff_without_rows_or_training(docs):
     assert len(untrained) == docs.count() and all(r.n_known == 0 and r.score == r.base_score == 0 for r in untrained)
     nothing = backoff.text_slices(docs.limit(0), ["doc_id"], F.lit(True))
     assert backoff.score(nothing, backoff.train(nothing)).count() == 0
+
+
+def test_backoff_training_leaves_only_the_model(spark, docs):
+    slices = backoff.text_slices(docs, ["doc_id"], F.lit(True))
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = {*folder.iterdir()}
+    model = backoff.train(slices)
+    assert [path.name.split("-")[0] for path in {*folder.iterdir()} - before] == ["model"]
+    assert model.grams.where("order = 1").count() == model.words

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -25,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userfeed.llm.lineage import saved
+from userfeed.llm.lineage import release_shuffles, saved, saved_meanwhile
 from userfeed.session import shared_folder
 from userfeed.sources.tables import read_table
 
@@ -163,33 +164,41 @@ def train(slices: DataFrame, order: int = ORDER) -> Model:
 
     A context whose followers are all too frequent for a discount counts one occurrence more, which goes to the rest.
     """
-    counts = saved(count_grams(slices, order))
-    sizes = counts.withColumn("r", F.least("n", F.lit(MOST_DISCOUNTED + 1))).groupBy("order", "r").agg(
-        F.sum((F.col("n") == F.col("r")).cast("int")).alias("grams"), F.count("*").alias("all"), F.sum("n").alias("tokens")).collect()
-    tokens = sum(s["tokens"] for s in sizes if s["order"] == 1)
-    words = sum(s["all"] for s in sizes if s["order"] == 1)
-    everything = tokens + words + 1
-    path, none = f"{shared_folder(slices.sparkSession).rstrip('/')}/model-{uuid.uuid4().hex}", F.lit(0.0)
-    level = counts.where("order = 1").select("gram", ((F.col("n") + 1) / everything).alias("share"), F.lit(1.0).alias("of"))
-    for n in range(2, order + 1):
-        discount = F.lit(discounts({s["r"]: s["grams"] for s in sizes if s["order"] == n}))
-        own = counts.where(F.col("order") == n).select(
-            "gram", "context", "shorter", "n",
-            (F.col("n") * F.when(F.col("n") <= MOST_DISCOUNTED, F.get(discount, F.col("n").cast("int") - 1)).otherwise(1.0)).alias("share"))
-        below = level.select(F.col("gram").alias("shorter"), (F.col("share") / F.col("of")).alias("p_shorter"))
-        contexts = own.join(below, "shorter").groupBy("context").agg(
-            (F.sum("n") + F.when(F.min("n") > MOST_DISCOUNTED, 1).otherwise(0)).alias("total"),
-            F.sum("share").alias("kept"), F.sum("p_shorter").alias("p_shorter"))
-        contexts = saved(contexts.select(F.col("context").alias("gram"), F.log10("total").alias("total"), F.log10(
-            (1 - F.col("kept") / F.col("total")) / F.greatest(1 - F.col("p_shorter"), F.lit(1 / everything))).alias("backoff")))
-        level.join(contexts, "gram", "left").select(
-            "gram", F.log10("share").alias("share"), F.coalesce("total", none).alias("total"), F.coalesce("backoff", none).alias("backoff")
-        ).write.parquet(f"{path}/order={n - 1}")
-        level = own
-        if n < order:
-            totals = contexts.select(F.col("gram").alias("context"), F.pow(F.lit(10.0), "total").alias("of"))
-            level = own.join(totals, "context").select("gram", "share", "of")
-    level.select("gram", F.log10("share").alias("share"), none.alias("total"), none.alias("backoff")).write.parquet(f"{path}/order={order}")
+    # Counts and contexts take more room than the model, and go once it is written.
+    with ExitStack() as until_written:
+        def kept(df: DataFrame) -> DataFrame:
+            table = until_written.enter_context(saved_meanwhile(df))
+            release_shuffles(slices.sparkSession)
+            return table
+
+        counts = kept(count_grams(slices, order))
+        sizes = counts.withColumn("r", F.least("n", F.lit(MOST_DISCOUNTED + 1))).groupBy("order", "r").agg(
+            F.sum((F.col("n") == F.col("r")).cast("int")).alias("grams"), F.count("*").alias("all"), F.sum("n").alias("tokens")).collect()
+        tokens = sum(s["tokens"] for s in sizes if s["order"] == 1)
+        words = sum(s["all"] for s in sizes if s["order"] == 1)
+        everything = tokens + words + 1
+        path, none = f"{shared_folder(slices.sparkSession).rstrip('/')}/model-{uuid.uuid4().hex}", F.lit(0.0)
+        level = counts.where("order = 1").select("gram", ((F.col("n") + 1) / everything).alias("share"), F.lit(1.0).alias("of"))
+        for n in range(2, order + 1):
+            discount = F.lit(discounts({s["r"]: s["grams"] for s in sizes if s["order"] == n}))
+            own = counts.where(F.col("order") == n).select(
+                "gram", "context", "shorter", "n",
+                (F.col("n") * F.when(F.col("n") <= MOST_DISCOUNTED, F.get(discount, F.col("n").cast("int") - 1)).otherwise(1.0)).alias("share"))
+            below = level.select(F.col("gram").alias("shorter"), (F.col("share") / F.col("of")).alias("p_shorter"))
+            contexts = own.join(below, "shorter").groupBy("context").agg(
+                (F.sum("n") + F.when(F.min("n") > MOST_DISCOUNTED, 1).otherwise(0)).alias("total"),
+                F.sum("share").alias("kept"), F.sum("p_shorter").alias("p_shorter"))
+            contexts = kept(contexts.select(F.col("context").alias("gram"), F.log10("total").alias("total"), F.log10(
+                (1 - F.col("kept") / F.col("total")) / F.greatest(1 - F.col("p_shorter"), F.lit(1 / everything))).alias("backoff")))
+            level.join(contexts, "gram", "left").select(
+                "gram", F.log10("share").alias("share"), F.coalesce("total", none).alias("total"), F.coalesce("backoff", none).alias("backoff")
+            ).write.parquet(f"{path}/order={n - 1}")
+            level = own
+            if n < order:
+                totals = contexts.select(F.col("gram").alias("context"), F.pow(F.lit(10.0), "total").alias("of"))
+                level = own.join(totals, "context").select("gram", "share", "of")
+        level.select("gram", F.log10("share").alias("share"), none.alias("total"), none.alias("backoff")).write.parquet(f"{path}/order={order}")
+    release_shuffles(slices.sparkSession)
     return Model(slices.sparkSession.read.parquet(path), order, tokens, words)
 
 
