@@ -8,6 +8,7 @@ from hashlib import sha256
 from pathlib import Path
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,3 +196,24 @@ def test_backoff_training_leaves_only_the_model(spark, docs):
     model = backoff.train(slices)
     assert [path.name.split("-")[0] for path in {*folder.iterdir()} - before] == ["model"]
     assert model.grams.where("order = 1").count() == model.words
+
+
+def test_backoff_with_frequent_words_spread_over_parts(docs):
+    slices = backoff.text_slices(docs, ["doc_id"], F.col("doc_id") % 3 != 0, slice_bytes=2000)
+    whole, spread = backoff.train(slices), backoff.train(slices, part_tokens=40)
+    assert spread.numbering.parts > 10 and spread.numbering.spread(np.array([backoff.FIRST]))[0] > 1
+    assert spread.discounts == whole.discounts and whole.grams.where("order = 0").isEmpty()
+    want = {r.doc_id: r.score for r in backoff.score(slices, whole).collect()}
+    assert {r.doc_id: r.score for r in backoff.score(slices, spread).collect()} == pytest.approx(want)
+    # Other texts are scored by the words of the slices that the model learned from.
+    others = backoff.text_slices(docs.where("doc_id % 3 = 0"), ["doc_id"], F.lit(False), like=slices)
+    assert {r.doc_id: r.score for r in backoff.score(others, spread).collect()} == pytest.approx({i: p for i, p in want.items() if i % 3 == 0})
+
+
+def test_backoff_packs_the_model_in_few_bytes(spark):
+    # Made-up texts of random words, nearly all of whose triples are new.
+    words = np.random.default_rng(1).zipf(1.3, 400_000) % 50_000
+    docs = spark.createDataFrame([(i, " ".join(map(str, part))) for i, part in enumerate(np.split(words, 400))], "doc_id long, text string")
+    model = backoff.train(backoff.text_slices(docs, ["doc_id"], F.lit(True)))
+    size = sum(Path(f.removeprefix("file:")).stat().st_size for f in model.grams.where("order = 3").inputFiles() if "/model-" in f)
+    assert size < 6 * model.tokens

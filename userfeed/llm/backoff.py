@@ -5,12 +5,16 @@ discounts save goes to all other words, in proportion to their probability after
 the backoff weight makes the sum over all words exactly one. Below pairs stand single words with one added to every
 count, where one more count covers all unknown words. Each text is read after an end mark and ends with one.
 
-The model is a table, partitioned by order, with one row per n-gram: its discounted count and, as a context of longer
-ones, its total and backoff weight. Texts are packed into slices of some megabytes. A slice asks the table once for each of its distinct n-grams,
-and then evaluates its tokens recursively from the answers. So a frequent n-gram is looked up once per slice, however
-often it occurs, and no task or driver ever holds the model.
+Words are numbered from the most frequent one, so a short list of counts tells every word's own probability. Longer
+n-grams are dealt into parts by their last word but one. All that an n-gram's probability depends on then lies in one
+part: its count, those of its context's other followers, and the same for the n-gram without its first word. A word
+too frequent for one part is spread over several by the word before it, and each of these holds all its pairs.
 
-N-grams are told apart by 64-bit hashes.
+The model is a table of words and of packed parts that hold the counts of the longest n-grams. Texts are packed into
+slices of some megabytes. To score them, their tokens are dealt like the n-grams, and the parts' sums are added up per
+text. No task or driver ever holds the model.
+
+Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -18,11 +22,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,48 +39,123 @@ ORDER = 3
 #: Counts above this are taken as they are; smaller ones are discounted.
 MOST_DISCOUNTED = 5
 SLICE_BYTES = 4 << 20
+#: Training tokens in a part of the model, on average.
+PART_TOKENS = 1 << 20
+#: Tokens that are looked up together.
+TOKENS_AT_ONCE = 1 << 18
 END = b"\n"  # no word holds white space
+#: Numbers for a word that training did not hold, for no word before the start of a text, and for the most frequent word.
+UNKNOWN, NOTHING, FIRST = 0, 1, 2
 _LOWER = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
+# monotonically_increasing_id holds the partition above these bits and the row's place in it below.
+_PLACE_BITS = 33
+_PARTS = "order int, part long, size long, packed binary"
+
+
+@dataclass(frozen=True)
+class Numbering:
+    """What the numbers of words tell: how often each occurs, and which part of the model has its followers.
+
+    Words up to number ``upto[i]`` (exclusive) occur ``counts[i]`` times, unless they come before ``upto[i - 1]``.
+    """
+
+    upto: np.ndarray
+    counts: np.ndarray
+    part_tokens: int = PART_TOKENS
+
+    @property
+    def tokens(self) -> int:
+        return int((np.diff(self.upto, prepend=0) * self.counts).sum())
+
+    @property
+    def words(self) -> int:
+        return int(self.upto[-1]) - FIRST
+
+    @property
+    def everything(self) -> int:
+        """All counts with one added to each, and one for unknown words."""
+        return self.tokens + self.words + 1
+
+    @property
+    def parts(self) -> int:
+        return self.tokens // self.part_tokens + 1
+
+    def count(self, words: np.ndarray) -> np.ndarray:
+        """How often words occur in training; 0 for unknown ones."""
+        return self.counts[np.searchsorted(self.upto, words, side="right")]
+
+    def spread(self, words: np.ndarray) -> np.ndarray:
+        """Over how many parts the followers of words are spread."""
+        return self.count(words) // self.part_tokens + 1
+
+    def part(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """The part for contexts that end with the words ``before`` and ``last``."""
+        which = np.zeros(len(last), np.uint64)
+        often = np.flatnonzero(last < self.upto[np.count_nonzero(self.counts >= self.part_tokens)])
+        which[often] = _mixed(before[often].astype(np.uint64)) % self.spread(last[often]).astype(np.uint64)
+        return self.share_of(last, which)
+
+    def share_of(self, words: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """The part that has share number ``which`` of the words' followers."""
+        return (_mixed(words.astype(np.uint64) + (which.astype(np.uint64) << np.uint64(32))) % np.uint64(self.parts)).astype(np.int64)
+
+    def single(self, words: np.ndarray) -> np.ndarray:
+        """Probabilities of single words."""
+        return (self.count(words) + 1) / self.everything
+
+
+@dataclass(frozen=True)
+class Slices:
+    """Packed texts, the words (gram, id) of those to learn from by hash and number, and what the numbers tell."""
+
+    rows: DataFrame
+    words: DataFrame
+    numbering: Numbering
 
 
 @dataclass(frozen=True)
 class Model:
-    """The table of n-grams, with the number of training tokens and of distinct ones.
+    """The table of n-grams, what their words' numbers tell, and the discounts by the n-grams' length.
 
-    A row has the n-gram's order, its hash, and as logarithms its share, total and backoff weight. The share is the
-    discounted count, for single words already the probability. It is to be divided by the context's total.
+    A row of order 1 is a word, with its hash and number. Rows of the highest order are packed parts: the numbers of the
+    words and the count of each n-gram. Packed rows of order 0 have the pairs of words that are spread over parts.
     """
 
     grams: DataFrame
     order: int
-    tokens: int
-    words: int
+    numbering: Numbering
+    discounts: dict[int, list[float]]
 
     @property
-    def unknown(self) -> float:
-        """Log probability of a word that training did not hold."""
-        return float(-np.log10(self.tokens + self.words + 1))
+    def tokens(self) -> int:
+        return self.numbering.tokens
+
+    @property
+    def words(self) -> int:
+        return self.numbering.words
 
 
 def text_slices(docs: DataFrame, keep: list[str], training: Column, text_col: str = "text",
-                slice_bytes: int = SLICE_BYTES) -> DataFrame:
-    """Texts packed by the megabyte, written once: their distinct words, all tokens as places among these, and where
-    each text ends. ``keep`` holds the columns to return with each text's score.
+                slice_bytes: int = SLICE_BYTES, like: Slices | None = None) -> Slices:
+    """Texts packed by the megabyte, written once: the numbers of their distinct words, all tokens as places among
+    these, and where each text ends. ``keep`` holds the columns to return with each text's score.
 
-    ``training`` says which texts the model may learn from; null counts as no.
+    ``training`` says which texts a model may learn from; null counts as no. To score texts by the model of other
+    slices, pass those as ``like``: words then have the numbers that they have there.
     """
     rows = docs.select(F.struct(*keep).alias("kept"), docs[text_col].alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    schema = f"slice long, kept array<{rows.schema['kept'].dataType.simpleString()}>, training array<boolean>, words array<binary>, tokens binary, ends binary"
+    schema = f"slice long, kept array<{rows.schema['kept'].dataType.simpleString()}>, training array<boolean>, words binary, tokens binary, ends binary"
 
     def packed(kept: list, training: list, texts: list[list[bytes]]) -> pd.DataFrame:
         tokens = [END, *(token for text in texts for token in text)]
         place = {word: i for i, word in enumerate(dict.fromkeys(tokens))}
+        hashes = pd.util.hash_array(np.array(list(place), dtype=object), categorize=False)
         return pd.DataFrame({
-            "slice": [uuid.uuid4().int >> 65], "kept": [kept], "training": [training], "words": [list(place)],
-            "tokens": [np.fromiter(map(place.__getitem__, tokens), np.uint32, len(tokens)).tobytes()],
+            "slice": [uuid.uuid4().int >> 65], "kept": [kept], "training": [training], "words": [hashes.tobytes()],
+            "tokens": [pack(np.fromiter(map(place.__getitem__, tokens), np.uint32, len(tokens)))],
             "ends": [np.cumsum([len(t) for t in texts], dtype=np.int64).tobytes()]})
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sliced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept, training, texts, size = [], [], [], 0
         for pdf in batches:
             for row, learn, text in zip(pdf["kept"].to_dict("records") if isinstance(pdf["kept"], pd.DataFrame) else pdf["kept"],
@@ -91,7 +171,33 @@ def text_slices(docs: DataFrame, keep: list[str], training: Column, text_col: st
         if texts:
             yield packed(kept, training, texts)
 
-    return saved(rows.mapInPandas(pack, schema))
+    def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for row in pdf.itertuples():
+                hashes = np.frombuffer(row.words, np.int64)
+                yield pd.DataFrame({"gram": hashes, "slice": row.slice, "place": np.arange(len(hashes))})
+
+    def numbered(answers: pd.DataFrame) -> pd.DataFrame:
+        ids = np.empty(len(answers), np.uint32)
+        ids[answers["place"].to_numpy()] = answers["id"].to_numpy()
+        return pd.DataFrame({"slice": answers["slice"].iloc[:1], "words": [ids.tobytes()]})
+
+    # Each slice's words are looked up once, and the slices with bare hashes go when those with numbers are written.
+    with ExitStack() as until_written:
+        bare = until_written.enter_context(saved_meanwhile(rows.mapInPandas(sliced, schema)))
+        if like:
+            words, numbering = like.words, like.numbering
+        else:
+            words, numbering = _number_words(until_written.enter_context(saved_meanwhile(
+                _count_words(bare).sort(F.desc("n"), "gram").withColumn("place", F.monotonically_increasing_id()))))
+            release_shuffles(docs.sparkSession)
+        answers = bare.select("slice", "words").mapInPandas(asked, "gram long, slice long, place int").join(words, "gram", "left").select(
+            "slice", "place", F.coalesce("id", F.lit(UNKNOWN)).alias("id"))
+        numbers = until_written.enter_context(saved_meanwhile(answers.groupBy("slice").applyInPandas(numbered, "slice long, words binary")))
+        release_shuffles(docs.sparkSession)
+        slices = saved(bare.drop("words").join(numbers, "slice"))
+    release_shuffles(docs.sparkSession)
+    return Slices(slices, words, numbering)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -101,49 +207,108 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-def gram_hashes(words: list[bytes], tokens: np.ndarray, ends: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each length up to ``order`` the hash of the n-gram that ends at each token, and each token's place in its text.
+def pack(*columns: np.ndarray) -> bytes:
+    """Columns of numbers below 2^32, compressed with equal bytes of all numbers side by side."""
+    planes = np.stack(columns).astype("<u4").view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-    The first token is the end mark before the first text. An n-gram may begin with the mark before its text but
-    never reaches behind it.
-    """
-    single = pd.util.hash_array(np.array([bytes(w) for w in words], dtype=object), categorize=False)[tokens]
-    grams = [single]
-    for n in range(2, order + 1):
-        longer = single.copy()
-        longer[1:] = _mixed(grams[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + single[1:] + np.uint64(n))
-        grams.append(longer)
-    starts = np.concatenate([[0], ends[:-1]])
-    place = np.arange(len(tokens) - 1) - np.repeat(starts, ends - starts)
-    return grams, np.concatenate([[-1], place])
 
+def unpack(data: bytes, size: int, columns: int = 1) -> np.ndarray:
+    """The ``columns`` of ``size`` numbers each that :func:`pack` was given."""
+    planes = np.frombuffer(pa.decompress(data, 4 * size * columns, "zstd", asbytes=True), np.uint8).reshape(columns, 4, size)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4").reshape(columns, size)
 
-def _unpacked(row) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    return list(row.words), np.frombuffer(row.tokens, np.uint32), np.frombuffer(row.ends, np.int64)
 
+def pack_sorted(rows: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted n-grams and their counts. Of all words but the last, the steps from one n-gram to the next are packed."""
+    return pack(*np.diff(rows[:-1].astype(np.uint32), prepend=np.uint32(0)), rows[-1], counts)
 
-def count_grams(slices: DataFrame, order: int) -> DataFrame:
-    """(order, gram, context, shorter, n): how often each n-gram occurs in the training texts.
 
-    ``context`` is the n-gram without its last word, ``shorter`` the one without its first.
-    """
+def unpack_sorted(data: bytes, size: int, columns: int) -> np.ndarray:
+    rows = unpack(data, size, columns)
+    return np.concatenate([np.cumsum(rows[:-2], axis=1, dtype=np.uint32), rows[-2:]])
+
+
+def _tokens(row) -> tuple[np.ndarray, np.ndarray]:
+    """A slice's tokens, after the mark before its first text, and where its texts end."""
+    ends = np.frombuffer(row.ends, np.int64)
+    return unpack(row.tokens, int(ends[-1]) + 1)[0], ends
+
+
+def _counted(rows: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ``rows``, sorted by the first row, then the next, and the sums of their counts, or how many there are."""
+    if not rows.shape[1]:
+        return rows, np.empty(0, np.int64)
+    # Rows of small numbers fit one 64-bit key, which sorts fastest; the others are numbered anew until they do.
+    small, bits = list(rows), [int(row.max()).bit_length() for row in rows]
+    for i in range(len(rows)):
+        if sum(bits) > 64:
+            distinct, small[i] = np.unique(rows[i], return_inverse=True)
+            bits[i] = len(distinct).bit_length()
+    if sum(bits) <= 64:
+        key = np.zeros(rows.shape[1], np.uint64)
+        for row, width in zip(small, bits):
+            key = key << np.uint64(width) | row.astype(np.uint64)
+        order = np.argsort(key)
+        key = key[order]
+        new = key[1:] != key[:-1]
+    else:
+        order = np.lexsort(rows[::-1])
+        new = (rows[:, order[1:]] != rows[:, order[:-1]]).any(axis=0)
+    first = np.flatnonzero(np.append(True, new))
+    return rows[:, order[first]], np.diff(first, append=len(order)) if counts is None else np.add.reduceat(counts[order], first)
+
+
+def _count_words(slices: DataFrame) -> DataFrame:
+    """(gram, n): how often each word occurs in the training texts, by its hash."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for row in pdf.itertuples():
-                words, tokens, ends = _unpacked(row)
-                grams, place = gram_hashes(words, tokens, ends, order)
-                learn = np.concatenate([[False], np.repeat(np.array(row.training, bool), np.diff(ends, prepend=0))])
-                for n in range(1, order + 1):
-                    at = np.flatnonzero(learn & (place >= n - 2))
-                    found, first, count = np.unique(grams[n - 1][at], return_index=True, return_counts=True)
-                    at = at[first]
-                    yield pd.DataFrame({
-                        "order": n, "gram": found.view(np.int64), "n": count,
-                        "context": grams[n - 2][at - 1].view(np.int64) if n > 1 else 0,
-                        "shorter": grams[n - 2][at].view(np.int64) if n > 1 else 0})
-
-    rows = slices.mapInPandas(counted, "order int, gram long, n long, context long, shorter long")
-    return rows.groupBy("order", "gram").agg(F.first("context").alias("context"), F.first("shorter").alias("shorter"), F.sum("n").alias("n"))
+                tokens, ends = _tokens(row)
+                hashes = np.frombuffer(row.words, np.int64)
+                n = np.bincount(tokens[1:][np.repeat(np.array(row.training, bool), np.diff(ends, prepend=0))], minlength=len(hashes))
+                yield pd.DataFrame({"gram": hashes[n > 0], "n": n[n > 0]})
+
+    return slices.select("training", "words", "tokens", "ends").mapInPandas(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def dealt(slices: DataFrame, numbering: Numbering, order: int, learn: bool) -> DataFrame:
+    """The slices' tokens with the words before them, packed by slice and part of the model.
+
+    To ``learn``, these are the distinct n-grams of training texts with their counts. Otherwise they are all tokens,
+    each with the step from the last token's text to its own, and the slice's first row has what single words tell of its texts.
+    """
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for row in pdf.itertuples():
+                tokens, ends = _tokens(row)
+                ids = np.append(np.frombuffer(row.words, np.uint32), np.uint32(NOTHING))
+                sizes, nothing = np.diff(ends, prepend=0), np.uint32(len(ids) - 1)
+                text = np.repeat(np.arange(len(ends)), sizes)
+                place = np.arange(len(text)) - np.repeat(ends - sizes, sizes)
+                # The words before each token, from the nearest, and the token itself.
+                rows = np.stack([*(np.where(place >= n - 1, np.append(np.full(n - 1, nothing), tokens)[:len(text)], nothing)
+                                   for n in range(1, max(order, 3))), tokens[1:]])
+                singles = None
+                if learn:
+                    rows, last = _counted(rows[:, np.array(row.training, bool)[text]])
+                else:
+                    known, p = numbering.count(ids) > 0, np.log10(numbering.single(ids))
+                    singles = np.stack([np.add.reduceat(v[tokens[1:]], ends - sizes) for v in (known.astype(float), p)]).tobytes()
+                    last = text
+                part = numbering.part(ids[rows[0]], ids[rows[1]])
+                by_part = np.argsort(part.astype(np.uint16) if numbering.parts < 1 << 16 else part, kind="stable")
+                part, last = part[by_part], last[by_part]
+                rows = ids[rows[[*range(max(order, 2) - 1), -1]][:, by_part]]
+                starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
+                stops = np.append(starts[1:], len(part))
+                yield pd.DataFrame({
+                    "slice": row.slice, "part": part[starts], "size": stops - starts,
+                    "packed": [pack(*rows[:, i:j], last[i:j] if learn else np.diff(last[i:j], prepend=0)) for i, j in zip(starts, stops)],
+                    "singles": [singles if i == 0 else None for i in starts]})
+
+    return slices.select("slice", "training", "words", "tokens", "ends").mapInPandas(
+        deal, "slice long, part long, size long, packed binary, singles binary")
 
 
 def discounts(how_many: dict[int, int]) -> list[float]:
@@ -159,94 +324,193 @@ def discounts(how_many: dict[int, int]) -> list[float]:
     return [float(((1 + 1 / k) ** power - last) / (1 - last)) for k in range(1, MOST_DISCOUNTED + 1)]
 
 
-def train(slices: DataFrame, order: int = ORDER) -> Model:
+@dataclass(frozen=True)
+class Level:
+    """The n-grams of one length in a part: how often each occurs, and what they and their contexts are worth.
+
+    An n-gram is its context's number above 32 bits and its last word below. Contexts are numbered by their places in
+    ``known``, which has the shorter context's number and the word before it; single words keep their own numbers. The
+    logarithms end with a 0 for what is not there.
+    """
+
+    known: np.ndarray
+    grams: np.ndarray
+    counts: np.ndarray
+    contexts: np.ndarray
+    share: np.ndarray
+    total: np.ndarray
+    backoff: np.ndarray
+
+
+def _joined(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64)
+
+
+def _place(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where a sorted table has the wanted values; its length for those it lacks."""
+    order = np.argsort(wanted)  # neighbours are found much faster one after the other
+    at = np.empty(len(wanted), np.int64)
+    at[order] = np.searchsorted(table, wanted[order])
+    return np.where(np.append(table, table[:1] if len(table) else np.uint64(0))[at] == wanted, at, len(table))
+
+
+def levels(longest: np.ndarray, pairs: np.ndarray, numbering: Numbering, kept: dict[int, list[float]], order: int) -> Iterator[Level]:
+    """The n-grams of a part from pairs up to ``order`` words, from its longest ones and the pairs it shares with others."""
+    rows, n = longest[:-1], longest[-1].astype(np.int64)
+    context, p, known = rows[0], None, np.empty(0, np.uint64)
+    for length in range(2, order + 1):
+        if length == 2:
+            own = numbering.spread(rows[0]) == 1
+            keys = _joined(context, rows[-1])
+            grams, at = np.unique(np.append(keys[own], _joined(pairs[0], pairs[1])), return_inverse=True)
+            counts = np.bincount(at, np.append(n[own], pairs[2]), len(grams)).astype(np.int64)
+            below = numbering.single(grams & np.uint64(2**32 - 1))
+        else:
+            there = rows[length - 2] != NOTHING
+            rows, n, context, p = rows[:, there], n[there], context[there], p[there]
+            known, context = np.unique(_joined(context, rows[length - 2]), return_inverse=True)
+            keys = _joined(context, rows[-1])
+            grams, first, at = np.unique(keys, return_index=True, return_inverse=True)
+            counts, below = np.bincount(at, n, len(grams)).astype(np.int64), p[first]
+        share = counts * np.append(1.0, [*kept[length], 1.0])[np.minimum(counts, MOST_DISCOUNTED + 1)]
+        contexts, first, of = np.unique(grams >> np.uint64(32), return_index=True, return_inverse=True)
+        if len(grams):
+            total = np.add.reduceat(counts, first) + (np.minimum.reduceat(counts, first) > MOST_DISCOUNTED)
+            rest = 1 - np.add.reduceat(share, first) / total
+            backoff = np.log10(rest / np.maximum(1 - np.add.reduceat(below, first), 1 / numbering.everything))
+        else:
+            total = backoff = np.empty(0)
+        p = (share / total[of])[np.searchsorted(grams, keys)]
+        yield Level(known, grams, counts, contexts, *(np.append(x, 0.0) for x in (np.log10(share), np.log10(total), backoff)))
+
+
+def _opened(rows: pd.DataFrame, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """A part's longest n-grams and its copies of pairs, each with their counts last."""
+    def joined(rows: pd.DataFrame, columns: int) -> np.ndarray:
+        return np.concatenate([np.empty((columns, 0), np.uint32), *(unpack_sorted(p, s, columns) for p, s in zip(rows["packed"], rows["size"]))], axis=1)
+
+    return joined(rows[rows["order"] > 0], columns), joined(rows[rows["order"] == 0], 3)
+
+
+def _number_words(counts: DataFrame) -> tuple[DataFrame, Numbering]:
+    """(gram, id) of the words from the most frequent one, and what the numbers tell. ``counts`` has their order in ``place``."""
+    in_range = F.shiftright("place", _PLACE_BITS)
+    sizes = {r[0]: r[1] for r in counts.groupBy(in_range).count().collect()}
+    starts = np.cumsum([FIRST, *(sizes.get(i, 0) for i in range(max(sizes, default=0) + 1))]).tolist()
+    same = np.array([(0, FIRST), *sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True), (0, 0)], np.int64)
+    id = F.get(F.lit(starts), in_range.cast("int")) + F.col("place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    return saved(counts.select("gram", id.cast("long").alias("id"))), Numbering(np.cumsum(same[:, 1]), same[:, 0])
+
+
+def train(slices: Slices, order: int = ORDER, part_tokens: int = PART_TOKENS) -> Model:
     """The model of the slices' training texts, from n-grams of up to ``order`` words.
 
     A context whose followers are all too frequent for a discount counts one occurrence more, which goes to the rest.
     """
-    # Counts and contexts take more room than the model, and go once it is written.
-    with ExitStack() as until_written:
-        def kept(df: DataFrame) -> DataFrame:
-            table = until_written.enter_context(saved_meanwhile(df))
-            release_shuffles(slices.sparkSession)
-            return table
-
-        counts = kept(count_grams(slices, order))
-        sizes = counts.withColumn("r", F.least("n", F.lit(MOST_DISCOUNTED + 1))).groupBy("order", "r").agg(
-            F.sum((F.col("n") == F.col("r")).cast("int")).alias("grams"), F.count("*").alias("all"), F.sum("n").alias("tokens")).collect()
-        tokens = sum(s["tokens"] for s in sizes if s["order"] == 1)
-        words = sum(s["all"] for s in sizes if s["order"] == 1)
-        everything = tokens + words + 1
-        path, none = f"{shared_folder(slices.sparkSession).rstrip('/')}/model-{uuid.uuid4().hex}", F.lit(0.0)
-        level = counts.where("order = 1").select("gram", ((F.col("n") + 1) / everything).alias("share"), F.lit(1.0).alias("of"))
-        for n in range(2, order + 1):
-            discount = F.lit(discounts({s["r"]: s["grams"] for s in sizes if s["order"] == n}))
-            own = counts.where(F.col("order") == n).select(
-                "gram", "context", "shorter", "n",
-                (F.col("n") * F.when(F.col("n") <= MOST_DISCOUNTED, F.get(discount, F.col("n").cast("int") - 1)).otherwise(1.0)).alias("share"))
-            below = level.select(F.col("gram").alias("shorter"), (F.col("share") / F.col("of")).alias("p_shorter"))
-            contexts = own.join(below, "shorter").groupBy("context").agg(
-                (F.sum("n") + F.when(F.min("n") > MOST_DISCOUNTED, 1).otherwise(0)).alias("total"),
-                F.sum("share").alias("kept"), F.sum("p_shorter").alias("p_shorter"))
-            contexts = kept(contexts.select(F.col("context").alias("gram"), F.log10("total").alias("total"), F.log10(
-                (1 - F.col("kept") / F.col("total")) / F.greatest(1 - F.col("p_shorter"), F.lit(1 / everything))).alias("backoff")))
-            level.join(contexts, "gram", "left").select(
-                "gram", F.log10("share").alias("share"), F.coalesce("total", none).alias("total"), F.coalesce("backoff", none).alias("backoff")
-            ).write.parquet(f"{path}/order={n - 1}")
-            level = own
-            if n < order:
-                totals = contexts.select(F.col("gram").alias("context"), F.pow(F.lit(10.0), "total").alias("of"))
-                level = own.join(totals, "context").select("gram", "share", "of")
-        level.select("gram", F.log10("share").alias("share"), none.alias("total"), none.alias("backoff")).write.parquet(f"{path}/order={order}")
-    release_shuffles(slices.sparkSession)
-    return Model(slices.sparkSession.read.parquet(path), order, tokens, words)
-
-
-def score(slices: DataFrame, model: Model) -> DataFrame:
+    spark, columns = slices.rows.sparkSession, max(order, 2) + 1
+    numbering = replace(slices.numbering, part_tokens=part_tokens)
+    path = f"{shared_folder(spark).rstrip('/')}/model-{uuid.uuid4().hex}"
+
+    def merged(blocks: pd.DataFrame) -> pd.DataFrame:
+        rows = np.concatenate([unpack(b.packed, b.size, columns) for b in blocks[["packed", "size"]].itertuples(index=False)], axis=1)
+        rows, n = _counted(rows[:-1], rows[-1].astype(np.int64))
+        return pd.DataFrame({"part": blocks["part"].iloc[:1], "size": rows.shape[1], "packed": [pack_sorted(rows, n)]})
+
+    dealt(slices.rows, numbering, order, learn=True).select("part", "size", "packed").groupBy("part").applyInPandas(
+        merged, "part long, size long, packed binary").write.parquet(f"{path}/order={max(order, 2)}")
+    release_shuffles(spark)
+    model = spark.read.schema(_PARTS).parquet(path)
+    parts = model.where(F.col("order") == max(order, 2)).select("size", "packed")
+
+    def spread_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for row in pdf[["packed", "size"]].itertuples(index=False):
+                rows = unpack_sorted(row.packed, row.size, columns)
+                rows = rows[:, numbering.spread(rows[0]) > 1]
+                pairs, n = _counted(rows[[0, -2]], rows[-1].astype(np.int64))
+                yield pd.DataFrame({"word": pairs[0].astype(np.int64), "follower": pairs[1].astype(np.int64), "n": n})
+
+    def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each part's copy of the pairs."""
+        for pdf in batches:
+            word = pdf["word"].to_numpy()
+            times = numbering.spread(word)
+            at = np.repeat(np.arange(len(word)), times)
+            part = numbering.share_of(word[at], np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times))
+            for p in np.unique(part):
+                own = pdf.iloc[np.unique(at[part == p])]
+                yield pd.DataFrame({"part": [p], "size": len(own), "packed": [pack_sorted(own[["word", "follower"]].to_numpy().T, own["n"])]})
+
+    pairs = parts.mapInPandas(spread_pairs, "word long, follower long, n long").groupBy("word", "follower").agg(F.sum("n").alias("n"))
+    pairs.mapInPandas(shared, "part long, size long, packed binary").write.parquet(f"{path}/order=0")
+    model = spark.read.schema(_PARTS).parquet(path)
+
+    def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """How many n-grams have each small count. Of a shared pair's copies one counts, where its word's first share is."""
+        for pdf in batches:
+            for row in pdf.itertuples():
+                rows = unpack_sorted(row.packed, row.size, columns if row.order else 3)
+                for n in range(2, order + 1 if row.order else 3):
+                    if n > 2:
+                        own = rows[n - 2] != NOTHING
+                    elif row.order:
+                        own = numbering.spread(rows[0]) == 1
+                    else:
+                        own = numbering.share_of(rows[0], np.zeros(row.size, np.int64)) == row.part
+                    counts = _counted(rows[[*range(n - 1), -2]][:, own], rows[-1, own].astype(np.int64))[1]
+                    r, grams = np.unique(counts[counts <= MOST_DISCOUNTED + 1], return_counts=True)
+                    yield pd.DataFrame({"n": n, "r": r, "grams": grams})
+
+    how_many = model.mapInPandas(sizes, "n int, r long, grams long").groupBy("n", "r").agg(F.sum("grams")).collect()
+    release_shuffles(spark)
+    grams = slices.words.withColumn("order", F.lit(1)).unionByName(model, allowMissingColumns=True)
+    return Model(grams, order, numbering, {
+        n: discounts({r: grams for m, r, grams in how_many if m == n}) for n in range(2, order + 1)})
+
+
+def score(slices: Slices, model: Model) -> DataFrame:
     """The kept columns, n_tokens, n_known, base_score and score of every text of ``slices``.
 
     Scores are log10 probabilities of the whole text with its end mark: base_score of its single words, score by the
     whole model. A text without words has the end mark alone.
     """
-    order, unknown = model.order, model.unknown
-
-    def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for row in pdf.itertuples():
-                grams, place = gram_hashes(*_unpacked(row), order)
-                for n in range(1, order + 1):
-                    yield pd.DataFrame({"gram": np.unique(grams[n - 1][place >= n - 2]).view(np.int64), "slice": row.slice})
-
-    def evaluated(mine: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    order, numbering, kept = model.order, model.numbering, model.discounts
+    columns = max(order, 2) + 1
+
+    def evaluated(blocks: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        part = [*levels(*_opened(rows, columns), numbering, kept, order)] if len(blocks) else []
+        texts, sums = [], []
+        for _, some in blocks.groupby(blocks["size"].cumsum() // TOKENS_AT_ONCE, sort=False):
+            tokens = [unpack(data, size, columns) for data, size in zip(some["packed"], some["size"])]
+            *back, word, _ = np.concatenate(tokens, axis=1)
+            p, context = np.log10(numbering.single(word)), back[0]
+            for n, level in enumerate(part, 2):
+                if n > 2:
+                    context = _place(level.known, _joined(context, back[n - 2]))
+                at, of = _place(level.grams, _joined(context, word)), context if n > 2 else _place(level.contexts, context.astype(np.uint64))
+                p = np.where(at < len(level.grams), level.share[at] - level.total[of], p + level.backoff[of])
+            for own, end in zip(tokens, some["size"].cumsum()):
+                first = np.flatnonzero(np.append(1, own[-1][1:]))
+                texts.append(pack(np.cumsum(own[-1])[first]))
+                sums.append(np.add.reduceat(p[end - own.shape[1]:end], first).tobytes())
+        return blocks[["slice", "part", "singles"]].assign(texts=texts, sums=sums)
+
+    def added(mine: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
         row = next(mine.itertuples())
-        words, tokens, ends = _unpacked(row)
-        grams, place = gram_hashes(words, tokens, ends, order)
-        answers = answers.sort_values("gram")
-        # One row more, which no n-gram finds, stands for those that the model lacks.
-        known, share, total, backoff = (np.append(answers[c].to_numpy(), 0) for c in ("gram", "share", "total", "backoff"))
-
-        def looked_up(n: int) -> np.ndarray:
-            wanted = grams[n - 1].view(np.int64)
-            at = np.searchsorted(known[:-1], wanted)
-            return np.where((known[at] == wanted) & (at < len(known) - 1) & (place >= n - 2), at, len(known) - 1)
-
-        missing = len(known) - 1
-        at = looked_up(1)
-        single = p = np.where(at < missing, share[at], unknown)
-        seen = at < missing
-        for n in range(2, order + 1):
-            context = np.concatenate([[missing], at[:-1]])
-            at = looked_up(n)
-            p = np.where(at < missing, share[at] - total[context], np.where(place >= n - 2, p + backoff[context], p))
-        starts = np.concatenate([[0], ends[:-1]])
-        sums = [np.add.reduceat(v[1:], starts) for v in (seen.astype(np.int64), single, p)]
-        return pd.DataFrame({"kept": list(row.kept), "n_tokens": ends - starts, "n_known": sums[0], "base_score": sums[1], "score": sums[2]})
-
-    asks = slices.select("slice", "words", "tokens", "ends").mapInPandas(asked, "gram long, slice long")
-    answers = asks.join(model.grams.drop("order"), "gram")
-    kept = slices.schema["kept"].dataType.elementType
-    return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInPandas(
-        evaluated, f"kept {kept.simpleString()}, n_tokens long, n_known long, base_score double, score double").select(
+        ends = np.frombuffer(row.ends, np.int64)
+        known, base = np.frombuffer(parts["singles"].dropna().iloc[0]).reshape(2, -1)
+        total = np.zeros(len(ends))
+        for part in parts.sort_values("part").itertuples():
+            sums = np.frombuffer(part.sums)
+            total[unpack(part.texts, len(sums))[0]] += sums
+        return pd.DataFrame({"kept": list(row.kept), "n_tokens": np.diff(ends, prepend=0), "n_known": known.astype(np.int64), "base_score": base, "score": total})
+
+    tokens = dealt(slices.rows, numbering, order, learn=False)
+    parts = tokens.groupBy("part").cogroup(model.grams.where("order <> 1").select("order", "part", "size", "packed").groupBy("part")).applyInPandas(
+        evaluated, "slice long, part long, singles binary, texts binary, sums binary")
+    kept_type = slices.rows.schema["kept"].dataType.elementType
+    return slices.rows.select("slice", "kept", "ends").groupBy("slice").cogroup(parts.groupBy("slice")).applyInPandas(
+        added, f"kept {kept_type.simpleString()}, n_tokens long, n_known long, base_score double, score double").select(
         "kept.*", "n_tokens", "n_known", "base_score", "score")
 
 
